@@ -19,4 +19,12 @@ reading and writing sit at the edges (``crmflow.sources`` and
 ``crmflow.plans``); ``crmflow.streaming`` runs the incremental variants.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors (ZIP and XML readers) are shipped by value,
+# so workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
