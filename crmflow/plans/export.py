@@ -79,7 +79,7 @@ def order_discounts_feed(spark: SparkSession, tables_dir: str, as_of: datetime |
     return ex.order_discounts_feed(_due(t, as_of), t("promo_discounts"), t("products"))
 
 
-def _feeds(t: Tables, due: DataFrame) -> dict[str, DataFrame]:
+def feeds_for(t: Tables, due: DataFrame) -> dict[str, DataFrame]:
     return {
         "Status": ex.order_status_feed(due),
         "Products": ex.order_products_feed(due, t("order_lines")),
@@ -90,7 +90,7 @@ def _feeds(t: Tables, due: DataFrame) -> dict[str, DataFrame]:
 
 def render_feed_lines(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    f = _feeds(t, _due(t, as_of))
+    f = feeds_for(t, _due(t, as_of))
     return ex.render_feed_lines(f["Status"], f["Products"], f["Headers"], f["Discounts"])
 
 
@@ -143,7 +143,7 @@ FEED_SPECS = {
 }
 
 
-def write_feeds(feeds: dict[str, DataFrame], out_folder: str, as_of: datetime) -> dict[str, str]:
+def write_feeds(feeds: dict[str, DataFrame], out_folder: str, as_of: datetime, mode: str = "errorifexists") -> dict[str, str]:
     """Write the feeds one after another, as the partner expects them, and return their paths."""
     from crmflow.functions.render import render_line
 
@@ -156,7 +156,7 @@ def write_feeds(feeds: dict[str, DataFrame], out_folder: str, as_of: datetime) -
             F.col(id_col).alias("source_id"), *[F.col(c).alias(k) for c, k in zip(sort, keys)],
             render_line(rows.schema, cols).alias("line"),
         )
-        paths[name] = write_feed(lines, f"{out_folder}/{feed_file_name(as_of, name)}", [*keys, "source_id"])
+        paths[name] = write_feed(lines, f"{out_folder}/{feed_file_name(as_of, name)}", [*keys, "source_id"], mode=mode)
     return paths
 
 
@@ -177,7 +177,7 @@ def run_export(spark: SparkSession, tables_dir: str, as_of: datetime, out_folder
         due = ex.due_order_rows(t("crm_orders"), t("ref_codes"), as_of, offset, lookback).checkpoint(eager=True)
         if due.isEmpty():
             return ExportRun(as_of, due, {}, None)
-        paths = write_feeds(_feeds(t, due), out_folder, as_of)
+        paths = write_feeds(feeds_for(t, due), out_folder, as_of)
         stamped = ex.stamp_first_export(t("crm_orders"), due.select(F.col("id").alias("order_id")), as_of)
         snapshot = write_snapshot(stamped, f"{out_folder}/crm_orders")
         return ExportRun(as_of, due, paths, snapshot)

@@ -63,7 +63,8 @@ def legacy_charsets(spark: SparkSession):
                 spark.conf.set(k, v)
 
 
-def write_feed(lines: DataFrame, path: str, sort_by: list[str], charset: str = FEED_CHARSET) -> str:
+def write_feed(lines: DataFrame, path: str, sort_by: list[str], charset: str = FEED_CHARSET,
+               mode: str = "errorifexists") -> str:
     """Write feed records as headerless text in ``charset`` with CRLF line ends.
 
     ``lines`` has a ``line`` column.  The records are range-sorted by
@@ -73,5 +74,5 @@ def write_feed(lines: DataFrame, path: str, sort_by: list[str], charset: str = F
     spark = lines.sparkSession
     with legacy_charsets(spark):
         encoded = lines.orderBy(*sort_by).select(F.encode("line", charset).cast("string").alias("value"))
-        encoded.write.mode("errorifexists").option("lineSep", FEED_LINE_END).text(path)
+        encoded.write.mode(mode).option("lineSep", FEED_LINE_END).text(path)
     return path
