@@ -25,12 +25,15 @@ def _container_ok(folder: str, content: bytes) -> bool:
     return False
 
 
-@pandas_udf("boolean")
-def container_readable(folder: pd.Series, content: pd.Series) -> pd.Series:
-    """Archives must open and every member decompress; XML must be well-formed once cleaned."""
+def _readable_batch(folder: pd.Series, content: pd.Series) -> pd.Series:
     return pd.Series([_container_ok(f, c) for f, c in zip(folder, content)], dtype=bool)
 
 
+def container_readable(folder, content):
+    """Archives must open and every member decompress; XML must be well-formed once cleaned (Arrow-batched)."""
+    return pandas_udf(_readable_batch, "boolean")(folder, content)
+
+
 def landed_file_checks(landed: DataFrame) -> DataFrame:
     """``size_ok``, ``readable``, ``dated`` and ``ok`` for every landed file.
 

@@ -1,0 +1,28 @@
+"""Compare a job's rows with DuckDB running reference SQL over the same tables."""
+
+import math
+import os
+
+import duckdb
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, bytearray):
+        return bytes(v)
+    return v
+
+
+def duck_rows(tables_dir: str, sql: str):
+    con = duckdb.connect()
+    for f in os.listdir(tables_dir):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{tables_dir}/{f}'")
+    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def spark_rows(df):
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
