@@ -55,10 +55,10 @@ def export_changes(changes: DataFrame, codes: DataFrame, stamped: DataFrame) ->
     return out.select("order_id", "number", "modified_on", "status_code", "selection")
 
 
-def _batch_handler(spark: SparkSession, tables_dir: str | None, out: str):
+def _batch_handler(spark: SparkSession, tables_dir: str, out: str, write_feed_files: bool = True):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        t = Tables(spark, tables_dir) if tables_dir else None
-        codes = ex.status_codes(t("ref_codes") if t else spark.read.parquet(f"{out}/ref_codes"))
+        t = Tables(spark, tables_dir)
+        codes = ex.status_codes(t("ref_codes"))
         earlier = read_batches(spark, f"{out}/stamps", "order_id bigint, batch_id int")
         earlier = earlier.filter(F.col("batch_id") < batch_id) if "batch_id" in earlier.columns else earlier
         exports = export_changes(batch, codes, earlier)
@@ -66,7 +66,7 @@ def _batch_handler(spark: SparkSession, tables_dir: str | None, out: str):
         written = spark.read.parquet(batch_path(f"{out}/exports", batch_id))
         written.filter(F.col("selection") == "new").select("order_id").write.mode("overwrite").parquet(
             batch_path(f"{out}/stamps", batch_id))
-        if t is not None and not written.isEmpty():
+        if write_feed_files and not written.isEmpty():
             orders = t("crm_orders").drop("status_id")
             latest = written.groupBy("order_id").agg(F.max(F.struct("modified_on", "status_code", "selection")).alias("v"))
             due = orders.join(latest, orders["id"] == latest["order_id"], "inner").select(
@@ -87,6 +87,15 @@ def start_order_export(spark: SparkSession, source: StreamSource, tables_dir: st
             .option("checkpointLocation", f"{out}/checkpoint").trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
+def start_order_export_codes_only(spark: SparkSession, source: StreamSource, codes_dir: str, out: str,
+                                  trigger: dict | None = None) -> StreamingQuery:
+    """The export stream without feed files: only ``ref_codes`` is read from ``codes_dir``."""
+    ensure_checkpoint_dir(spark)
+    stream = source.read(spark, CHANGES_SCHEMA)
+    return (stream.writeStream.foreachBatch(_batch_handler(spark, codes_dir, out, write_feed_files=False))
+            .option("checkpointLocation", f"{out}/checkpoint").trigger(**(trigger or DEFAULT_TRIGGER)).start())
+
+
 def exported_changes(spark: SparkSession, out: str) -> DataFrame:
     """Everything the stream has exported so far, one row per exported change."""
     rows = read_batches(spark, f"{out}/exports", EXPORTS_SCHEMA)
