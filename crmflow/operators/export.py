@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmflow.functions.render import render_line
-from crmflow.operators.lookups import bounded_broadcast, codes_of_kind, left_lookup
+from crmflow.operators.lookups import codes_of_kind, left_lookup
 
 OFFSET = timedelta(hours=3)
 LOOKBACK = timedelta(minutes=5)
@@ -69,11 +69,10 @@ def orders_in_window(orders: DataFrame, as_of: datetime, offset: timedelta = OFF
 
 
 def status_codes(ref_codes: DataFrame) -> DataFrame:
-    """``(id, status_code INT, status STRING)`` of the order statuses, broadcast after a size check."""
-    codes = codes_of_kind(ref_codes, "order_status").select(
+    """``(id, status_code INT, status STRING)`` of the order statuses (a code table the planner broadcasts)."""
+    return codes_of_kind(ref_codes, "order_status").select(
         "id", F.col("code").try_cast("int").alias("status_code"), F.col("code").alias("status")
     )
-    return bounded_broadcast(codes)
 
 
 def selection_of(code, stamp):
@@ -127,13 +126,13 @@ def order_headers_feed(due: DataFrame, all_orders: DataFrame, contacts: DataFram
         "delivery_service_id", "delivery_department", "delivery_type_id", "city", "address", "house", "corps",
         "apartment", "cost_delivery", "city_code", "street_code",
     )
-    df = left_lookup(df, "type_id", codes_of_kind(ref_codes, "order_type", "name"), "id", {"order_type": "name"}, small=True)
+    df = left_lookup(df, "type_id", codes_of_kind(ref_codes, "order_type", "name"), "id", {"order_type": "name"})
     df = left_lookup(df, "payment_status_id", codes_of_kind(ref_codes, "payment_status"), "id",
-                     {"payment_status": "code"}, small=True)
+                     {"payment_status": "code"})
     df = left_lookup(df, "delivery_service_id", codes_of_kind(ref_codes, "delivery_service"), "id",
-                     {"delivery_service": "code"}, small=True)
+                     {"delivery_service": "code"})
     df = left_lookup(df, "delivery_type_id", codes_of_kind(ref_codes, "delivery_type"), "id",
-                     {"delivery_type": "code"}, small=True)
+                     {"delivery_type": "code"})
     people = contacts.select("id", "name", "email", "number_active_card")
     df = left_lookup(df, "owner_id", people, "id", {"owner": "name"}, narrow=True)
     df = left_lookup(df, "contact_id", people, "id", {"email": "email", "number_active_card": "number_active_card"},

@@ -1,7 +1,9 @@
 """Lookups against dimension tables, written to stay safe at scale.
 
-* Code tables (``ref_codes``) are broadcast only after their size is checked;
-  past the bound they join by shuffle like any other table.
+* No join is forced to broadcast.  Catalyst broadcasts a side whose size
+  estimate is under ``spark.sql.autoBroadcastJoinThreshold`` (the code tables
+  always are), and AQE re-plans with the sizes measured at run time; a side
+  that grows past the bound joins by shuffle like any other table.
 * A lookup never multiplies rows: a dimension is reduced to one row per key
   unless its key is known to be unique.
 * Rows whose foreign key is null are salted in the shuffle, so a mass of
@@ -15,18 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast a side only when it holds at most this many rows.
-BROADCAST_ROW_LIMIT = 200_000
 # Null foreign keys are spread over this many salt values in a shuffle join.
 NULL_KEY_SPREAD = 512
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` if a bounded count proves it small; otherwise leave it to a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def codes_of_kind(ref_codes: DataFrame, kind: str, value: str = "code", alias: str | None = None) -> DataFrame:
     """``(id, value)`` of one kind of code table held in ``ref_codes``."""
     return ref_codes.filter(F.col("kind") == F.lit(kind)).select("id", F.col(value).alias(alias or value))
@@ -46,7 +40,6 @@ def left_lookup(
     *,
     unique: bool = True,
     narrow: bool = False,
-    small: bool = False,
 ) -> DataFrame:
     """Add ``values`` (output name -> dimension column) looked up by ``df[fk] == dim[key]``.
 
@@ -54,7 +47,6 @@ def left_lookup(
     reduces the dimension to one row per key.  ``narrow=True`` semi-joins the
     dimension to the keys ``df`` uses before the lookup; use it when ``df`` is
     small and already materialised (it is read twice) and the dimension large.
-    ``small=True`` broadcasts the dimension after a size check.
 
     In a shuffle join every null key would hash to the same partition; the
     rows with a null ``fk`` get a spread-out salt in a second join key instead,
@@ -67,9 +59,6 @@ def left_lookup(
     if narrow:
         wanted = df.select(F.col(fk).alias(tmp)).filter(F.col(tmp).isNotNull()).distinct()
         d = d.join(wanted, tmp, "left_semi")
-    if small:
-        d = bounded_broadcast(d)
-        return df.join(d, df[fk] == d[tmp], "left").drop(tmp)
     salt = f"__salt_{fk}"
     left = df.withColumn(
         salt,

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmflow.functions.text import norm_key
-from crmflow.operators.lookups import bounded_broadcast
 
 CONTACT_REFERRERS = ("case", "admin_unit")
 ACCOUNT_WIDTH = 250
@@ -37,14 +36,13 @@ def _with_flags(rows: DataFrame, key: Column, refs: DataFrame) -> DataFrame:
 def surplus_rows(rows: DataFrame, key: Column, refs: DataFrame) -> DataFrame:
     """Unreferenced rows beyond the smallest id of their key group (null keys are one group).
 
-    The smallest id per group is an aggregate, joined back null-safely; the
-    group table is broadcast when a size check allows, which also keeps a huge
-    null group from landing on one shuffle partition.  Otherwise AQE splits
-    the skewed partition.
+    The smallest id per group is an aggregate (partial aggregation keeps a hot
+    group cheap), joined back null-safely.  A hot group, such as all null
+    keys, makes one partition of the join large; AQE's skew-join handling
+    splits it, since the group table holds a single row per key.
     """
     unref = _with_flags(rows, key, refs).filter(~F.col("__is_ref"))
     firsts = unref.groupBy(F.col("__key").alias("__gkey")).agg(F.min("id").alias("__keep"))
-    firsts = bounded_broadcast(firsts)
     joined = unref.join(firsts, unref["__key"].eqNullSafe(firsts["__gkey"]), "inner")
     return joined.filter(F.col("id") != F.col("__keep")).drop("__key", "__gkey", "__keep", "__is_ref")
 
@@ -109,7 +107,7 @@ def matching_codes(codes: DataFrame, token: str) -> DataFrame:
 
 def remap_references(df: DataFrame, fk: str, aliases: DataFrame, canonical_id: int) -> DataFrame:
     """Repoint ``fk`` values that are alias ids to ``canonical_id`` (aliases: one column ``alias_id``)."""
-    hit = bounded_broadcast(aliases.select(F.col("alias_id").alias("__alias")).distinct())
+    hit = aliases.select(F.col("alias_id").alias("__alias")).distinct()
     joined = df.join(hit, df[fk] == hit["__alias"], "left")
     new_fk = F.when(F.col("__alias").isNotNull(), F.lit(canonical_id)).otherwise(F.col(fk)).cast(df.schema[fk].dataType)
     return joined.select(*[new_fk.alias(c) if c == fk else F.col(c) for c in df.columns])
@@ -117,5 +115,5 @@ def remap_references(df: DataFrame, fk: str, aliases: DataFrame, canonical_id: i
 
 def count_matching_references(df: DataFrame, fk: str, ids: DataFrame) -> DataFrame:
     """One row ``n``: rows of ``df`` whose ``fk`` is among ``ids`` (column ``id``); zero is reported."""
-    hit = bounded_broadcast(ids.select(F.col("id").alias("__id")).distinct())
+    hit = ids.select(F.col("id").alias("__id")).distinct()
     return df.join(hit, df[fk] == hit["__id"], "left_semi").agg(F.count("*").alias("n"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from crmflow.operators import export as ex
 from crmflow.plans.sinks import append_run_log, write_feed, write_snapshot
-from crmflow.session import Tables, ensure_checkpoint_dir, new_run_folder, work_root
+from crmflow.session import Tables, materialize, new_run_folder, work_root
 
 GRID_START = datetime(2024, 1, 1)
 FEEDS = ("Status", "Products", "Headers", "Discounts")
@@ -54,9 +54,8 @@ def due_orders(spark: SparkSession, tables_dir: str, as_of: datetime | None = No
 
 
 def _due(t: Tables, as_of: datetime | None) -> DataFrame:
-    """Due order rows, checkpointed: several feeds and lookups read them, and the set is small."""
-    ensure_checkpoint_dir(t.spark)
-    return ex.due_order_rows(t("crm_orders"), t("ref_codes"), _run_time(t, as_of)).checkpoint(eager=True)
+    """Due order rows, materialised once: several feeds and lookups read them, and the set is small."""
+    return materialize(ex.due_order_rows(t("crm_orders"), t("ref_codes"), _run_time(t, as_of)), "due_orders", "due")
 
 
 def order_status_feed(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -165,16 +164,16 @@ def run_export(spark: SparkSession, tables_dir: str, as_of: datetime, out_folder
                log_path: str | None = None) -> ExportRun:
     """Deliver the four feeds of one run, then stamp; with no due order write nothing.
 
-    The due orders are checkpointed once so that the four feeds and the stamp
-    read the same set without recomputing it, and lineage is cut in case an
-    executor is lost.  On failure the error is logged and raised; feeds already
+    The due orders are materialised once so that the four feeds and the stamp
+    read the same set without recomputing it, lineage is cut in case an
+    executor is lost, and the planner sees their (small) size.  On failure the error is logged and raised; feeds already
     written stay, the stamp is not written.
     """
-    ensure_checkpoint_dir(spark)
     t = Tables(spark, tables_dir)
     log_path = log_path or work_root(spark) + "/run_log"
     try:
-        due = ex.due_order_rows(t("crm_orders"), t("ref_codes"), as_of, offset, lookback).checkpoint(eager=True)
+        due = ex.due_order_rows(t("crm_orders"), t("ref_codes"), as_of, offset, lookback)
+        due = materialize(due, "export_orders", "due")
         if due.isEmpty():
             return ExportRun(as_of, due, {}, None)
         paths = write_feeds(feeds_for(t, due), out_folder, as_of)

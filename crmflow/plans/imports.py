@@ -21,7 +21,7 @@ from crmflow.operators import checks
 from crmflow.operators import lines as ln
 from crmflow.plans.sinks import append_run_log, write_snapshot
 from crmflow.sources import landed as ld
-from crmflow.session import Tables, ensure_checkpoint_dir, new_run_folder, work_root
+from crmflow.session import Tables, materialize, new_run_folder, work_root
 
 UPDATED_SCHEMA = ("line_id bigint, order_id bigint, item_number int, name string, sku string, "
                   "quantity double, in_stock double")
@@ -94,7 +94,6 @@ def run_line_import(spark: SparkSession, tables_dir: str, run_ts: datetime | Non
     ``run_ts`` is the upload stamp; by default the time in the file's name,
     so a rerun on the same file writes the same snapshots.
     """
-    ensure_checkpoint_dir(spark)
     t = Tables(spark, tables_dir)
     log_path = work_root(spark) + "/run_log"
     folder = out_folder or new_run_folder(spark, "import_line_updates")
@@ -106,9 +105,9 @@ def run_line_import(spark: SparkSession, tables_dir: str, run_ts: datetime | Non
         run_ts = run_ts or name_time
         landed = t("landed_files")
         chosen = landed.filter((F.col("folder") == ld.PRODUCTS) & (F.col("file_id") == F.lit(file_id)))
-        classified = ln.classify_line_updates(
+        classified = materialize(ln.classify_line_updates(
             ld.read_line_file(chosen), t("crm_orders", ["id", "number"]), t("order_lines", ["order_id", "item_number"])
-        ).checkpoint(eager=True)
+        ), "import_line_updates", "classified")
         winners = ln.winning_updates(classified.filter(F.col("class") == "matched"), ["line_no"])
         order_lines = t("order_lines")
         write_snapshot(ln.apply_line_updates(order_lines, winners), f"{folder}/order_lines")

@@ -61,3 +61,16 @@ class Tables:
 
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}.parquet"
+
+
+def materialize(df: DataFrame, job: str, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under a fresh run folder and read it back.
+
+    This cuts lineage like ``DataFrame.checkpoint()`` and survives lost
+    executors, and unlike a checkpoint the result carries file-size
+    statistics, so the planner can broadcast it when it is small.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_folder(spark, job)}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

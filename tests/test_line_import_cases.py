@@ -108,3 +108,15 @@ def test_resolve_ignores_case_and_trailing_spaces(spark):
     got = {r.number_text: r.order_id for r in ln.resolve_order_numbers(texts, orders).collect()}
     assert got == {"Ab": 3, " ab": 9, "": None, "zz": None}
     assert ld.PRODUCTS == "Products"
+
+
+def test_landed_rows_from_a_folder_tree(spark, tmp_path):
+    root = tmp_path / "landing"
+    (root / "Products").mkdir(parents=True)
+    data = "A;1;x;y;1;1\r\nB;2\r\n".encode()
+    (root / "Products" / "2024-01-02_10-00-00Products.csv").write_bytes(data)
+    landed = ld.landed_from_folder(spark, str(root))
+    rows = landed.collect()
+    assert [(r.folder, r.file_name, r.n_bytes) for r in rows] == [("Products", "2024-01-02_10-00-00Products.csv", len(data))]
+    lines = ld.read_line_file(ld.line_files(landed)).collect()
+    assert [(r.line_no, r.n_fields) for r in lines] == [(1, 6), (2, 2)]
