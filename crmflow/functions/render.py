@@ -20,8 +20,10 @@ FEED_SEPARATOR = ";"
 
 
 def render_double(c: Column) -> Column:
+    # A four-decimal fixed text always has a '.', so trimming zeros then the
+    # mark leaves the integer part intact ("10.0000" -> "10").
     fixed = F.round(c, 4).try_cast("decimal(38,4)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(fixed, r"0+$", ""), r"\.$", "")
+    trimmed = F.rtrim(F.rtrim(fixed, F.lit("0")), F.lit("."))
     text = F.when(trimmed == F.lit("-0"), F.lit("0")).otherwise(trimmed)
     return F.coalesce(F.translate(text, ".", ","), F.lit("0"))
 

@@ -12,12 +12,17 @@ def latest_order_state(order_changes: DataFrame) -> DataFrame:
     The chosen version has the greatest ``modified_on``, then ``captured_at``,
     then ``status_id`` with null losing (a struct maximum orders null first).
     ``n_versions`` counts distinct ``(modified_on, status_id)`` pairs, a null
-    status being one value.  Both are plain aggregates, so exact repeats do
-    not matter and partial aggregation runs before the shuffle.
+    status being one value.  The versions are grouped first (keeping the
+    latest capture of each) and then reduced per order: two plain aggregates
+    with partial aggregation before each shuffle, and no row expansion for
+    the distinct count.  Exact repeats do not matter.
     """
-    agg = order_changes.groupBy("order_id").agg(
-        F.max(F.struct("modified_on", "captured_at", "status_id", "number")).alias("v"),
-        F.count_distinct(F.struct("modified_on", "status_id")).alias("n_versions"),
+    versions = order_changes.groupBy("order_id", "modified_on", "status_id").agg(
+        F.max(F.struct("captured_at", "number")).alias("w"))
+    agg = versions.groupBy("order_id").agg(
+        F.max(F.struct("modified_on", F.col("w.captured_at").alias("captured_at"), "status_id",
+                       F.col("w.number").alias("number"))).alias("v"),
+        F.count("*").alias("n_versions"),
     )
     return agg.select(
         "order_id", F.col("v.number").alias("number"), F.col("v.status_id").alias("status_id"),

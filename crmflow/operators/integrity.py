@@ -60,7 +60,8 @@ def dangling_references(spark: SparkSession, read) -> DataFrame:
     for table in KEYED_TABLES:
         id_col = "id"
         keys = keys.unionByName(read(table, [id_col]).select(F.lit(table).alias("k_target"), F.col(id_col).alias("k_id")))
-    keys = keys.distinct().withColumn("hit", F.lit(True))
+    # Ids are unique within each table, so (target, id) is already distinct.
+    keys = keys.withColumn("hit", F.lit(True))
     matched = counted.join(keys, (counted["target"] == keys["k_target"]) & (counted["ref"] == keys["k_id"]), "left")
     agg = matched.groupBy("source").agg(
         F.sum("n").alias("n_refs"), F.sum(F.when(F.col("hit").isNull(), F.col("n")).otherwise(0)).alias("n_dangling")

@@ -17,6 +17,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmflow.functions.render import render_line
 from crmflow.operators import export as ex
 from crmflow.plans.sinks import append_run_log, write_feed, write_snapshot
 from crmflow.session import Tables, materialize, new_run_folder, work_root
@@ -144,18 +145,15 @@ FEED_SPECS = {
 
 def write_feeds(feeds: dict[str, DataFrame], out_folder: str, as_of: datetime, mode: str = "errorifexists") -> dict[str, str]:
     """Write the feeds one after another, as the partner expects them, and return their paths."""
-    from crmflow.functions.render import render_line
-
     paths = {}
     for name in FEEDS:
         rows = feeds[name]
         id_col, cols, sort = FEED_SPECS[name]
-        keys = [f"__sort{i}" for i in range(len(sort))]
-        lines = rows.select(
-            F.col(id_col).alias("source_id"), *[F.col(c).alias(k) for c, k in zip(sort, keys)],
-            render_line(rows.schema, cols).alias("line"),
-        )
-        paths[name] = write_feed(lines, f"{out_folder}/{feed_file_name(as_of, name)}", [*keys, "source_id"], mode=mode)
+        # Shuffle first and render after, so the text work runs in parallel
+        # over the shuffle partitions whatever the layout of the source scan.
+        ordered = rows.repartition(F.col(sort[0])).sortWithinPartitions(*sort, id_col)
+        lines = ordered.select(render_line(rows.schema, cols).alias("line"))
+        paths[name] = write_feed(lines, f"{out_folder}/{feed_file_name(as_of, name)}", None, mode=mode)
     return paths
 
 

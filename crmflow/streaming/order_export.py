@@ -72,6 +72,8 @@ def _batch_handler(spark: SparkSession, tables_dir: str, out: str, write_feed_fi
             due = orders.join(latest, orders["id"] == latest["order_id"], "inner").select(
                 *[F.col(c) for c in orders.columns], F.col("v.status_code").alias("status_code"),
                 F.col("v.status_code").cast("string").alias("status"), F.col("v.selection").alias("selection"))
+            due.write.mode("overwrite").parquet(batch_path(f"{out}/due", batch_id))
+            due = spark.read.parquet(batch_path(f"{out}/due", batch_id))
             run_at = written.agg(F.max("modified_on")).first()[0]
             write_feeds(feeds_for(t, due), batch_path(f"{out}/feeds", batch_id), run_at, mode="overwrite")
 

@@ -5,7 +5,7 @@ import pytest
 from crmflow.plans import export, history, imports, repair
 from crmflow.plans import buyers as buyer_jobs
 from crmflow.streaming import line_updates, order_export
-from oracle import duck_rows, spark_rows
+from duck_compare import duck_rows, spark_rows
 
 CASES = [
     (export.orders_in_window, export.ORDERS_IN_WINDOW_SQL),
