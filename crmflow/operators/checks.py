@@ -13,7 +13,9 @@ from crmflow.sources.buyers_xml import CONTROL_ESCAPE, document_is_well_formed
 from crmflow.sources.landed import CATALOGS, FILES, PRODUCTS
 
 
-def _container_ok(folder: str, content: bytes) -> bool:
+def _container_ok(folder: str, content: bytes | None) -> bool:
+    if content is None:
+        return False
     if folder == CATALOGS:
         return archive_is_readable(content)
     if folder == FILES:
@@ -38,13 +40,14 @@ def landed_file_checks(landed: DataFrame) -> DataFrame:
     """``size_ok``, ``readable``, ``dated`` and ``ok`` for every landed file.
 
     Text files are checked with Spark's own UTF-8 validation; only archives
-    and XML documents go through Python.
+    and XML documents go through Python (other rows send it no content).
     """
     folder = F.col("folder")
     size_ok = F.col("n_bytes") == F.octet_length("content")
     readable = (
         F.when(folder == PRODUCTS, F.is_valid_utf8(F.col("content").cast("string")))
-        .when(folder.isin(CATALOGS, FILES), container_readable(folder, F.col("content")))
+        .when(folder.isin(CATALOGS, FILES),
+              container_readable(folder, F.when(folder.isin(CATALOGS, FILES), F.col("content"))))
         .otherwise(F.lit(False))
     )
     dated = (

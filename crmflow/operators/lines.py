@@ -55,7 +55,7 @@ def classify_line_updates(lines: DataFrame, orders: DataFrame, order_lines: Data
     f = [F.get("fields", i) for i in range(6)]
     rows = rows.select("file_id", "line_no", "n_fields", *[f[i].alias(f"f{i + 1}") for i in range(6)])
     numbers = resolve_order_numbers(rows.select(F.col("f1").alias("number_text")).distinct(), orders)
-    rows = rows.join(numbers, rows["f1"].eqNullSafe(numbers["number_text"]), "left").drop("number_text")
+    rows = rows.join(numbers, rows["f1"] == numbers["number_text"], "left").drop("number_text")
     rows = rows.withColumn("item_number", F.when(is_integer_text(F.col("f2")), F.col("f2").try_cast("int")))
     wanted = rows.select("order_id", "item_number").filter(
         F.col("order_id").isNotNull() & F.col("item_number").isNotNull()).distinct()

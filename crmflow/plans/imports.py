@@ -56,15 +56,25 @@ def landed_file_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.landed_file_checks(t("landed_files"))
 
 
+def split_lines_once(files: DataFrame, job: str) -> DataFrame:
+    """Split the files into lines once and keep the result as Parquet.
+
+    Classification reads the lines several times (to narrow the orders and
+    order lines by the keys the files use, then to join back); materialising
+    them means each file is decoded and split only once.
+    """
+    return materialize(ld.read_line_file(files), job, "lines")
+
+
 def classify_line_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    lines = ld.read_line_file(ld.line_files(t("landed_files")))
+    lines = split_lines_once(ld.line_files(t("landed_files")), "classify_line_updates")
     return ln.classify_line_updates(lines, t("crm_orders", ["id", "number"]), t("order_lines", ["order_id", "item_number"]))
 
 
 def resolve_order_by_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    lines = ld.read_line_file(ld.line_files(t("landed_files")))
+    lines = split_lines_once(ld.line_files(t("landed_files")), "resolve_order_by_number")
     texts = (lines.filter(~((F.col("n_fields") == 1) & (F.get("fields", 0) == F.lit(""))))
              .select(F.get("fields", 0).alias("number_text")).distinct())
     resolved = ln.resolve_order_numbers(texts, t("crm_orders", ["id", "number"]))
@@ -106,7 +116,8 @@ def run_line_import(spark: SparkSession, tables_dir: str, run_ts: datetime | Non
         landed = t("landed_files")
         chosen = landed.filter((F.col("folder") == ld.PRODUCTS) & (F.col("file_id") == F.lit(file_id)))
         classified = materialize(ln.classify_line_updates(
-            ld.read_line_file(chosen), t("crm_orders", ["id", "number"]), t("order_lines", ["order_id", "item_number"])
+            split_lines_once(chosen, "import_line_updates"), t("crm_orders", ["id", "number"]),
+            t("order_lines", ["order_id", "item_number"])
         ), "import_line_updates", "classified")
         winners = ln.winning_updates(classified.filter(F.col("class") == "matched"), ["line_no"])
         order_lines = t("order_lines")
@@ -141,8 +152,8 @@ def stamp_upload_date(spark: SparkSession, tables_dir: str, run_ts: datetime | N
     else:
         file_id, name_time = head[0]
         chosen = t("landed_files").filter((F.col("folder") == ld.PRODUCTS) & (F.col("file_id") == F.lit(file_id)))
-        classified = ln.classify_line_updates(ld.read_line_file(chosen), t("crm_orders", ["id", "number"]),
-                                              t("order_lines", ["order_id", "item_number"]))
+        classified = ln.classify_line_updates(split_lines_once(chosen, "stamp_upload_date"),
+                                              t("crm_orders", ["id", "number"]), t("order_lines", ["order_id", "item_number"]))
         nxt = ln.stamp_upload_date(orders, classified, run_ts or name_time)
     path = write_snapshot(nxt, new_run_folder(spark, "stamp_upload_date") + "/crm_orders")
     return spark.read.parquet(path).select("id", "upload_date")
@@ -156,7 +167,7 @@ def dated_line_files(landed: DataFrame) -> DataFrame:
 
 def apply_line_backlog(files: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Lines hit by any matched row of ``files``; the greatest (name time, file, line) wins per line."""
-    lines = ld.read_line_file(files)
+    lines = split_lines_once(files, "apply_line_backlog")
     classified = ln.classify_line_updates(lines, orders.select("id", "number"), order_lines.select("order_id", "item_number"))
     matched = classified.filter(F.col("class") == "matched").join(
         files.select("file_id", "name_time"), "file_id")

@@ -32,7 +32,9 @@ def _batch_handler(spark: SparkSession, tables_dir: str, out: str):
         files.filter(F.col("name_time").isNull()).select("file_id", "file_name", "landed_at").write.mode(
             "overwrite").parquet(batch_path(f"{out}/set_aside", batch_id))
         dated = files.filter(F.col("name_time").isNotNull())
-        classified = ln.classify_line_updates(ld.read_line_file(dated), t("crm_orders", ["id", "number"]),
+        ld.read_line_file(dated).write.mode("overwrite").parquet(batch_path(f"{out}/lines", batch_id))
+        lines = spark.read.parquet(batch_path(f"{out}/lines", batch_id))
+        classified = ln.classify_line_updates(lines, t("crm_orders", ["id", "number"]),
                                               t("order_lines", ["order_id", "item_number"]))
         classified = classified.join(dated.select("file_id", "name_time"), "file_id")
         classified.write.mode("overwrite").parquet(batch_path(f"{out}/classified", batch_id))
