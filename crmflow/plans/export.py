@@ -99,7 +99,8 @@ def stamp_first_export(spark: SparkSession, tables_dir: str, as_of: datetime | N
     """Write the next ``crm_orders`` snapshot with first-export stamps and return ``(id, unload_date)``."""
     t = Tables(spark, tables_dir)
     as_of = _run_time(t, as_of)
-    due_ids = ex.due_orders(t("crm_orders"), t("ref_codes"), as_of).select("order_id")
+    due_ids = materialize(ex.due_orders(t("crm_orders"), t("ref_codes"), as_of).select("order_id"),
+                          "stamp_first_export", "due_ids")
     nxt = ex.stamp_first_export(t("crm_orders"), due_ids, as_of)
     path = write_snapshot(nxt, out_path or new_run_folder(spark, "stamp_first_export") + "/crm_orders")
     return spark.read.parquet(path).select("id", "unload_date")
@@ -230,17 +231,19 @@ DUE_ORDERS_SQL = DUE_ORDER_ROWS_SQL + """
 SELECT id AS order_id, number, status_code, selection, modified_on FROM due
 """
 
-ORDER_STATUS_FEED_SQL = DUE_ORDER_ROWS_SQL + """
+_ORDER_STATUS_FEED_BODY = """
 SELECT id AS order_id, number, status, modified_on FROM due
 """
+ORDER_STATUS_FEED_SQL = DUE_ORDER_ROWS_SQL + _ORDER_STATUS_FEED_BODY
 
-ORDER_PRODUCTS_FEED_SQL = DUE_ORDER_ROWS_SQL + """
+_ORDER_PRODUCTS_FEED_BODY = """
 SELECT l.id AS line_id, l.item_number, d.number, l.name, l.sku, l.quantity, l.in_stock, d.weight AS weight_product,
        l.original_price, l.price, l.discounted_price, l.discount_amount, l.amount, l.amount_price_discount
 FROM order_lines l JOIN due d ON l.order_id = d.id
 """
+ORDER_PRODUCTS_FEED_SQL = DUE_ORDER_ROWS_SQL + _ORDER_PRODUCTS_FEED_BODY
 
-ORDER_HEADERS_FEED_SQL = DUE_ORDER_ROWS_SQL + """
+_ORDER_HEADERS_FEED_BODY = """
 SELECT d.id AS order_id, d.number,
   (SELECT min(name) FROM ref_codes r WHERE r.kind = 'order_type' AND r.id = d.type_id) AS order_type,
   d.usr_id, d.status,
@@ -258,14 +261,16 @@ SELECT d.id AS order_id, d.number,
   d.city, d.address, d.house, d.corps, d.apartment, d.cost_delivery, d.city_code, d.street_code
 FROM due d
 """
+ORDER_HEADERS_FEED_SQL = DUE_ORDER_ROWS_SQL + _ORDER_HEADERS_FEED_BODY
 
-ORDER_DISCOUNTS_FEED_SQL = DUE_ORDER_ROWS_SQL + """
+_ORDER_DISCOUNTS_FEED_BODY = """
 SELECT p.id AS discount_id, d.number, p.item_number,
   (SELECT min(name) FROM products x WHERE x.id = p.product_id) AS product_name,
   p.sku, p.quantity, p.rule_id, p.rule_name, p.price, p.amount_price, p.discount_percent, p.discount,
   p.discount_amount, p.price_discounted, p.amount_price_discounted, p.set_id
 FROM promo_discounts p JOIN due d ON p.order_id = d.id
 """
+ORDER_DISCOUNTS_FEED_SQL = DUE_ORDER_ROWS_SQL + _ORDER_DISCOUNTS_FEED_BODY
 
 STAMP_FIRST_EXPORT_SQL = DUE_ORDER_ROWS_SQL + """
 SELECT o.id,
@@ -314,3 +319,42 @@ SELECT run_at, order_id, number,
 FROM hits
 WHERE (status_code = 16 AND unload_date IS NULL AND nth = 1) OR (status_code IN (6, 13) AND unload_date IS NOT NULL)
 """
+
+
+def _render_sql(column: str, kind: str) -> str:
+    """DuckDB text of one feed value; ``kind`` is s(tring), i(nteger), d(ouble) or t(imestamp)."""
+    if kind == "s":
+        return f"coalesce({column}, '')"
+    if kind == "i":
+        return f"coalesce(CAST({column} AS VARCHAR), '0')"
+    if kind == "t":
+        return f"coalesce(strftime({column}, '%d.%m.%Y %-H:%M:%S'), '01.01.0001 0:00:00')"
+    fixed = f"CAST(round(CAST(CAST({column} AS VARCHAR) AS DECIMAL(38, 10)), 4) AS DECIMAL(38, 4))::VARCHAR"
+    trimmed = f"rtrim(rtrim({fixed}, '0'), '.')"
+    return f"coalesce(replace(CASE WHEN {trimmed} = '-0' THEN '0' ELSE {trimmed} END, '.', ','), '0')"
+
+
+_FEED_KINDS = {
+    "status": ("order_id", "sst"),
+    "products": ("line_id", "isssddddddddd"),
+    "headers": ("order_id", "ssssssddstssssssssssssssdss"),
+    "discounts": ("discount_id", "sissdssdddddddd"),
+}
+_FEED_COLUMNS = {"status": ex.STATUS_FEED, "products": ex.PRODUCTS_FEED,
+                 "headers": ex.HEADERS_FEED, "discounts": ex.DISCOUNTS_FEED}
+
+
+def _render_feed_select(feed: str, source: str) -> str:
+    id_col, kinds = _FEED_KINDS[feed]
+    parts = " || ';' || ".join(_render_sql(c, k) for c, k in zip(_FEED_COLUMNS[feed], kinds))
+    return f"SELECT '{feed}' AS feed, {id_col} AS source_id, {parts} AS line FROM {source}"
+
+
+RENDER_FEED_LINES_SQL = (
+    DUE_ORDER_ROWS_SQL
+    + ", status_rows AS (" + _ORDER_STATUS_FEED_BODY + ")"
+    + ", products_rows AS (" + _ORDER_PRODUCTS_FEED_BODY + ")"
+    + ", headers_rows AS (" + _ORDER_HEADERS_FEED_BODY + ")"
+    + ", discounts_rows AS (" + _ORDER_DISCOUNTS_FEED_BODY + ")\n"
+    + "\nUNION ALL\n".join(_render_feed_select(f, f"{f}_rows") for f in ("status", "products", "headers", "discounts"))
+)

@@ -21,21 +21,25 @@ MEMBER_SCHEMA = (
 )
 
 
+MEMBER_COLUMNS = ["archive_id", "archive_name", "member", "n_bytes", "top_level", "text"]
+
+
 def _members(batches: Iterator[pd.DataFrame], charset: str | None) -> Iterator[pd.DataFrame]:
+    # One output frame per archive, so only one archive's members are held at a time.
     for batch in batches:
-        out = []
         for fid, name, content in zip(batch["file_id"], batch["file_name"], batch["content"]):
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as z:
-                    infos = [i for i in z.infolist() if not i.is_dir()]
                     rows = []
-                    for info in infos:
+                    for info in z.infolist():
+                        if info.is_dir():
+                            continue
                         text = z.read(info).decode(charset, errors="replace") if charset else None
                         rows.append((fid, name, info.filename, info.file_size, "/" not in info.filename, text))
             except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError):
                 continue  # not a readable archive: set aside
-            out.extend(rows)
-        yield pd.DataFrame(out, columns=["archive_id", "archive_name", "member", "n_bytes", "top_level", "text"])
+            if rows:
+                yield pd.DataFrame(rows, columns=MEMBER_COLUMNS)
 
 
 def explode_archives(files: DataFrame, charset: str | None = None) -> DataFrame:

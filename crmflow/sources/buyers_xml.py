@@ -102,17 +102,16 @@ def shred_document(text: str, fields: list[tuple[str, str]] = BUYER_FIELDS) -> l
 
 
 def _shred_batches(batches: Iterator[pd.DataFrame], fields: list[tuple[str, str]]) -> Iterator[pd.DataFrame]:
+    # One output frame per document, so only one document's rows are held at a time.
     cols = ["file_id", "row_no", *[c for _, c in fields], "error"]
     for batch in batches:
-        out = []
         for fid, text in zip(batch["file_id"], batch["text"]):
             try:
-                rows = shred_document(text, fields)
+                rows = [(fid, *r, None) for r in shred_document(text, fields)]
             except ET.ParseError as err:
-                out.append((fid, None, *([None] * len(fields)), f"ParseError: {err}"))
-                continue
-            out.extend((fid, *r, None) for r in rows)
-        yield pd.DataFrame(out, columns=cols)
+                rows = [(fid, None, *([None] * len(fields)), f"ParseError: {err}")]
+            if rows:
+                yield pd.DataFrame(rows, columns=cols)
 
 
 def shred_buyers(docs: DataFrame, fields: list[tuple[str, str]] = BUYER_FIELDS) -> DataFrame:

@@ -127,3 +127,22 @@ def test_headers_lookups_never_multiply_or_drop(spark):
     dim = spark.createDataFrame([(10, "x"), (10, "y")], "k bigint, v string")
     got = sorted((r.id, r.v) for r in left_lookup(df, "fk", dim, "k", {"v": "v"}, unique=False).collect())
     assert got == [(1, "x"), (2, None), (3, None)]
+
+
+def test_rendered_lines_over_the_whole_history_match_sql(spark, sf001):
+    """Every feed line of a window as long as the data, rendered by Spark and by DuckDB."""
+    from datetime import timedelta
+
+    from crmflow.plans import export
+    from crmflow.session import Tables
+    from duck_compare import duck_rows, spark_rows
+
+    t = Tables(spark, sf001)
+    as_of = export.default_run_time(t("crm_orders"))
+    due = ex.due_order_rows(t("crm_orders"), t("ref_codes"), as_of, lookback=timedelta(days=200))
+    feeds = export.feeds_for(t, due)
+    lines = ex.render_feed_lines(feeds["Status"], feeds["Products"], feeds["Headers"], feeds["Discounts"])
+    sql = export.RENDER_FEED_LINES_SQL.replace("INTERVAL 5 MINUTE", "INTERVAL 200 DAY")
+    got = spark_rows(lines)
+    assert len(got) > 1000
+    assert got == duck_rows(sf001, sql)

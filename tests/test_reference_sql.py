@@ -14,6 +14,7 @@ CASES = [
     (export.order_products_feed, export.ORDER_PRODUCTS_FEED_SQL),
     (export.order_headers_feed, export.ORDER_HEADERS_FEED_SQL),
     (export.order_discounts_feed, export.ORDER_DISCOUNTS_FEED_SQL),
+    (export.render_feed_lines, export.RENDER_FEED_LINES_SQL),
     (export.stamp_first_export, export.STAMP_FIRST_EXPORT_SQL),
     (export.export_orders, export.EXPORT_ORDERS_SQL),
     (export.feed_field_violations, export.FEED_FIELD_VIOLATIONS_SQL),
