@@ -100,3 +100,22 @@ def test_catalog_and_buyer_streams_equal_batch_jobs(spark, sf001, tmp_path):
         buyer_jobs.stage_buyers(spark, sf001, str(tmp_path / "batch")))
     logs = spark.read.parquet(out_c + "/run_log")
     assert logs.filter(F.col("job") == "stream_catalog_archives").count() >= 1
+
+
+def test_late_older_file_never_overwrites_and_replay_changes_nothing(spark, tmp_path):
+    tables = str(tmp_path / "tables")
+    write_table(spark, tables, "crm_orders", [(1, "A")], "id bigint, number string")
+    write_table(spark, tables, "order_lines", [(10, 1, 1)], "id bigint, order_id bigint, item_number int")
+    schema = "file_id bigint, folder string, file_name string, landed_at timestamp_ntz, n_bytes bigint, content binary"
+    newer = (2, "Products", "2024-01-05_00-00-00Products.csv", datetime(2024, 1, 5), 12, bytearray(b"A;1;New;S;2;2\n"))
+    older = (1, "Products", "2024-01-01_00-00-00Products.csv", datetime(2024, 1, 6), 12, bytearray(b"A;1;Old;S;1;1\n"))
+    undated = (3, "Products", "Products_copy.csv", datetime(2024, 1, 7), 12, bytearray(b"A;1;Copy;S;9;9\n"))
+    out = str(tmp_path / "out")
+    handle = line_updates._batch_handler(spark, tables, out)
+    handle(spark.createDataFrame([newer], schema), 0)
+    handle(spark.createDataFrame([older, undated], schema), 1)
+    first = spark_rows(line_updates.current_line_values(spark, out))
+    handle(spark.createDataFrame([older, undated], schema), 1)
+    assert spark_rows(line_updates.current_line_values(spark, out)) == first
+    assert [(r[1], r[5]) for r in first] == [("New", 2)]
+    assert [r.file_id for r in spark.read.parquet(out + "/set_aside").collect()] == [3]
