@@ -14,7 +14,7 @@ exported orders.  Replaying a batch rewrites the same folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,19 +37,26 @@ EXPORTS_SCHEMA = "order_id bigint, number string, modified_on timestamp_ntz, sta
 def export_changes(changes: DataFrame, codes: DataFrame, stamped: DataFrame) -> DataFrame:
     """Exports of one batch of changes given the orders stamped before it.
 
-    Within an order the changes are ordered by capture; a change sees the
-    order as stamped when an earlier batch stamped it or an earlier change of
-    this batch was a new export.  Windows are per order, which holds at most
-    a handful of versions.
+    Within an order the changes are ordered by capture (``captured_at``, then
+    ``modified_on``, ``status_id`` and ``number``).  The first code-16 change
+    of an order is found by an aggregate (a struct minimum), not a window, so
+    an order with a huge number of changes is pre-aggregated on every map task
+    instead of sorted in one.  A code-16 change is new when it is that first
+    one and no earlier batch stamped the order; a code 6 or 13 change is a
+    follow-up when an earlier batch stamped the order or it comes after the
+    first code-16 change of this batch.
     """
     rows = changes.distinct().join(codes, changes["status_id"] == codes["id"], "inner").drop(codes["id"])
+    key = F.struct("captured_at", "modified_on", "status_id", "number")
+    rows = rows.withColumn("__key", key)
+    first_new = (rows.filter(F.col("status_code").isin(*ex.NEW_CODES)).groupBy("order_id")
+                 .agg(F.min("__key").alias("__first")))
     prior = stamped.select(F.col("order_id").alias("__s")).distinct().withColumn("__prior", F.lit(True))
-    rows = rows.join(prior, rows["order_id"] == prior["__s"], "left").drop("__s")
-    order = Window.partitionBy("order_id").orderBy("captured_at", "modified_on", "status_id", "number")
-    is_new_code = F.col("status_code").isin(*ex.NEW_CODES)
-    earlier_new = F.max(is_new_code.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    stamped_before = F.coalesce(F.col("__prior"), F.lit(False)) | (F.coalesce(earlier_new, F.lit(0)) == 1)
-    sel = (F.when(is_new_code & ~stamped_before, F.lit("new"))
+    rows = rows.join(first_new, "order_id", "left").join(prior, F.col("order_id") == F.col("__s"), "left")
+    stamped_before = F.coalesce(F.col("__prior"), F.lit(False)) | F.coalesce(F.col("__key") > F.col("__first"), F.lit(False))
+    is_new = (F.col("status_code").isin(*ex.NEW_CODES) & (F.col("__key") == F.col("__first"))
+              & ~F.coalesce(F.col("__prior"), F.lit(False)))
+    sel = (F.when(is_new, F.lit("new"))
            .when(F.col("status_code").isin(*ex.FOLLOWUP_CODES) & stamped_before, F.lit("followup")))
     out = rows.withColumn("selection", sel).filter(F.col("selection").isNotNull())
     return out.select("order_id", "number", "modified_on", "status_code", "selection")
