@@ -9,7 +9,7 @@ with Spark's ``binaryFile`` source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmflow.functions.names import (
@@ -121,3 +121,36 @@ def read_line_file(files: DataFrame) -> DataFrame:
 
 def line_files(landed: DataFrame) -> DataFrame:
     return landed.filter(F.col("folder") == PRODUCTS)
+
+
+def read_line_files_split(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``read_line_file`` for files in a folder, without holding any file in one task.
+
+    The text source splits each file into blocks that are read in parallel;
+    each line keeps its block and its position in the block's partition.  A
+    small aggregate counts the lines of every block, a running sum over the
+    blocks of a file gives each block's first line number, and that table is
+    joined back, so line numbers are exact file positions however large a
+    file is.  ``file_id`` is the hash of the path, as in ``landed_from_folder``.
+    Lines end at LF; a CR before it is dropped, and one leading byte-order
+    mark is skipped by the reader.
+    """
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.regexp_replace(F.make_valid_utf8(F.col("value")), "\r$", "").alias("line"),
+    )
+    from crmflow.session import materialize
+
+    # Positions come from the read itself, so they are fixed once, before any re-use.
+    raw = materialize(raw, "read_line_files_split", "lines")
+    blocks = raw.groupBy("file_id", "block").agg(F.count("*").alias("n"), F.min("pos").alias("first_pos"))
+    before = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    lines = raw.join(blocks.select("file_id", "block", "offset", "first_pos"), ["file_id", "block"])
+    fields = split_fields(F.col("line"))
+    return lines.select(
+        "file_id", (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).cast("int").alias("line_no"),
+        F.size(fields).cast("int").alias("n_fields"), fields.alias("fields"),
+    )

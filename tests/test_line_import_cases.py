@@ -120,3 +120,25 @@ def test_landed_rows_from_a_folder_tree(spark, tmp_path):
     assert [(r.folder, r.file_name, r.n_bytes) for r in rows] == [("Products", "2024-01-02_10-00-00Products.csv", len(data))]
     lines = ld.read_line_file(ld.line_files(landed)).collect()
     assert [(r.line_no, r.n_fields) for r in lines] == [(1, 6), (2, 2)]
+
+
+def test_split_reader_numbers_lines_like_the_whole_file_reader(spark, tmp_path):
+    folder = tmp_path / "Products"
+    folder.mkdir()
+    # Made-up line file, long enough to span many small blocks.
+    body = "\ufeff" + "".join(f"R{i:05d};{i % 7};name {i};S{i};{i % 5},5;{i % 3}\r\n" + ("\n" if i % 11 == 0 else "")
+                              for i in range(400))
+    data = body.encode("utf-8")
+    path = folder / "2024-01-02_10-00-00Products.csv"
+    path.write_bytes(data)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        split = ld.read_line_files_split(spark, str(folder))
+        got = sorted((r.line_no, r.n_fields, tuple(r.fields)) for r in split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    whole = ld.read_line_file(ld.landed_from_folder(spark, str(tmp_path)))
+    want = sorted((r.line_no, r.n_fields, tuple(r.fields)) for r in whole.collect())
+    assert len(want) == 400 + 37
+    assert got == want
