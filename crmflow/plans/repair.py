@@ -187,17 +187,16 @@ def lock_package(spark: SparkSession, tables_dir: str, package_name: str = DEFAU
     if len(hits) > 1:
         raise RepairError(f"several packages are named {package_name!r}")
     pid = hits[0]["id"]
-    setting = (codes_of_kind(t("ref_codes"), "setting", "name").join(
-        t("ref_codes").filter((F.col("kind") == "setting") & (F.col("code") == MAINTAINER_SETTING)).select("id"), "id")
-        .select("name").limit(2).collect())
+    setting = (t("ref_codes").filter((F.col("kind") == "setting") & (F.col("code") == MAINTAINER_SETTING))
+               .select("name").limit(2).collect())
     if len(setting) > 1:
         raise RepairError(f"several {MAINTAINER_SETTING} settings")
     maintainer = setting[0]["name"] if setting else None
     is_pkg = F.col("id") == F.lit(pid)
+    package_values = {"is_changed": 1, "is_locked": 1, "install_type": 0, "maintainer": maintainer}
     next_packages = packages.select(*[
-        F.when(is_pkg, F.lit(v)).otherwise(F.col(c)).cast(packages.schema[c].dataType).alias(c)
-        if (v := {"is_changed": 1, "is_locked": 1, "install_type": 0, "maintainer": maintainer}.get(c, "__keep")) != "__keep"
-        else F.col(c)
+        F.when(is_pkg, F.lit(package_values[c])).otherwise(F.col(c)).cast(packages.schema[c].dataType).alias(c)
+        if c in package_values else F.col(c)
         for c in packages.columns
     ])
     is_item = F.col("package_id") == F.lit(pid)

@@ -139,7 +139,7 @@ def read_line_files_split(spark: SparkSession, paths: str | list[str]) -> DataFr
         F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
-        F.regexp_replace(F.make_valid_utf8(F.col("value")), "\r$", "").alias("line"),
+        F.regexp_replace(F.make_valid_utf8(F.col("value")), r"\r$", "").alias("line"),
     )
     from crmflow.session import materialize
 
