@@ -150,9 +150,11 @@ def write_feeds(feeds: dict[str, DataFrame], out_folder: str, as_of: datetime, m
     for name in FEEDS:
         rows = feeds[name]
         id_col, cols, sort = FEED_SPECS[name]
-        # Shuffle first and render after, so the text work runs in parallel
-        # over the shuffle partitions whatever the layout of the source scan.
-        ordered = rows.repartition(F.col(sort[0])).sortWithinPartitions(*sort, id_col)
+        # Range-sort by (number, item, id) first and render after: the ranges
+        # split even a huge order over several parts while the part files,
+        # read in name order, keep every order's lines together and in order;
+        # the text work runs in parallel over the sorted partitions.
+        ordered = rows.orderBy(*sort, id_col)
         lines = ordered.select(render_line(rows.schema, cols).alias("line"))
         paths[name] = write_feed(lines, f"{out_folder}/{feed_file_name(as_of, name)}", None, mode=mode)
     return paths

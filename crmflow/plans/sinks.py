@@ -67,16 +67,15 @@ def write_feed(lines: DataFrame, path: str, sort_by: list[str] | None, charset:
                mode: str = "errorifexists") -> str:
     """Write feed records as headerless text in ``charset`` with CRLF line ends.
 
-    ``lines`` has a ``line`` column.  Records are hash-partitioned by the
-    first ``sort_by`` column (an order's lines land in one part file) and
-    sorted by ``sort_by`` within each part, so files are stable from run to
-    run; no sampling pass over the data is needed, the write stays parallel,
-    and AQE merges the parts of a small feed.  ``sort_by=None`` writes
-    ``lines`` in the partitioning and order it already has.
+    ``lines`` has a ``line`` column.  Records are range-sorted by
+    ``sort_by`` (a unique key last, so a hot value is split over several
+    parts); the part files, read in name order, keep the sort order and the
+    write stays parallel.  ``sort_by=None`` writes ``lines`` in the order it
+    already has.
     """
     spark = lines.sparkSession
     with legacy_charsets(spark):
-        ordered = lines.repartition(F.col(sort_by[0])).sortWithinPartitions(*sort_by) if sort_by else lines
+        ordered = lines.orderBy(*sort_by) if sort_by else lines
         encoded = ordered.select(F.encode("line", charset).cast("string").alias("value"))
         encoded.write.mode(mode).option("lineSep", FEED_LINE_END).text(path)
     return path

@@ -38,6 +38,9 @@ def test_export_writes_feeds_then_stamps_and_rerun_sends_no_new(spark, sf001, tm
         assert text.endswith("\r\n")
         if name != "Headers":  # header comments may hold line breaks, which the unquoted format keeps
             assert text.count("\r\n") == feeds[name].count()
+        if name == "Products":
+            keys = [(f[1], int(f[0])) for f in (line.split(";") for line in text.split("\r\n")[:-1])]
+            assert keys == sorted(keys)
     stamped = spark.read.parquet(run.orders_snapshot)
     assert stamped.count() == t("crm_orders").count()
     new_ids = result.filter(F.col("selection") == "new").select(F.col("order_id").alias("id"))
