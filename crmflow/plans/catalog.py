@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmflow.operators import catalog as cat
+from crmflow.operators.checks import container_readable
 from crmflow.plans.sinks import append_run_log
 from crmflow.sources import archives as ar
 from crmflow.sources import landed as ld
@@ -53,8 +54,9 @@ def run_catalog_ingest(spark: SparkSession, tables_dir: str, staging: str | None
     staging = staging or new_run_folder(spark, "ingest_catalog") + "/staged"
     try:
         newest = ld.pick_named_file(landed, ld.CATALOGS, ld.latest_catalog_archive(landed), "archive_name")
-        head = newest.select("file_id", "file_name", "content").collect()
-        if not head or not ar.archive_is_readable(head[0]["content"]):
+        # Only the id and the verdict come back to the driver; the archive is checked on an executor.
+        head = newest.select("file_id", container_readable(F.col("folder"), F.col("content")).alias("ok")).collect()
+        if not head or not head[0]["ok"]:
             raise CatalogIngestError("the newest catalog archive is missing or not a readable ZIP")
         archive = landed.filter(F.col("file_id") == F.lit(head[0]["file_id"]))
         staged = cat.stage_archives(archive)
