@@ -57,3 +57,14 @@ def test_no_due_order_writes_nothing(spark, sf001, tmp_path):
     run = export.run_export(spark, sf001, datetime(2020, 1, 1), str(tmp_path / "run"))
     assert run.feed_paths == {} and run.orders_snapshot is None
     assert not os.path.exists(tmp_path / "run")
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from crmflow.__main__ import main
+
+    out = str(tmp_path / "due")
+    main(["due_orders", sf001, "--as-of", "2024-02-01T12:00:00", "--out", out])
+    from datetime import datetime
+
+    want = ex.due_orders(Tables(spark, sf001)("crm_orders"), Tables(spark, sf001)("ref_codes"), datetime(2024, 2, 1, 12))
+    assert sorted(spark.read.parquet(out).collect()) == sorted(want.collect())
