@@ -51,7 +51,12 @@ def export_changes(changes: DataFrame, codes: DataFrame, stamped: DataFrame) ->
     rows = rows.withColumn("__key", key)
     first_new = (rows.filter(F.col("status_code").isin(*ex.NEW_CODES)).groupBy("order_id")
                  .agg(F.min("__key").alias("__first")))
-    prior = stamped.select(F.col("order_id").alias("__s")).distinct().withColumn("__prior", F.lit(True))
+    # An order is stamped at most once, so the stamps need no distinct; they
+    # are first narrowed to the orders of this batch (a small, broadcastable
+    # key set), so the growing stamp set is only scanned, never shuffled.
+    batch_orders = rows.select("order_id").distinct()
+    prior = (stamped.select("order_id").join(batch_orders, "order_id", "left_semi")
+             .select(F.col("order_id").alias("__s")).withColumn("__prior", F.lit(True)))
     rows = rows.join(first_new, "order_id", "left").join(prior, F.col("order_id") == F.col("__s"), "left")
     stamped_before = F.coalesce(F.col("__prior"), F.lit(False)) | F.coalesce(F.col("__key") > F.col("__first"), F.lit(False))
     is_new = (F.col("status_code").isin(*ex.NEW_CODES) & (F.col("__key") == F.col("__first"))
