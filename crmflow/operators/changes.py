@@ -38,16 +38,23 @@ def order_parent_roots(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
     it jump to the ancestor's ancestor, so the distance covered doubles per
     round and a chain of length d needs about log2(d) rounds.  A round that
     resolves nothing leaves only orders that reach a cycle; they get null root
-    and depth.  The state is checkpointed every round to cut lineage.
+    and depth.
+
+    Only orders that are still open or that are someone's parent can be
+    looked up again, so the rounds work on that subset; orders resolved at
+    the start that nobody points to (most orders) are set aside once.  The
+    working state is checkpointed every round to cut lineage.
 
     Output: ``order_id, root_id, root_number, depth, dangling``.
     """
-    spark = orders.sparkSession
     nodes = orders.select(F.col("id").alias("node"), F.col("parent_id").alias("parent"), "number")
     known = orders.select(F.col("id").alias("__known"), F.lit(True).alias("__exists"))
-    base = nodes.join(known, nodes["parent"] == known["__known"], "left")
+    parents = (orders.select(F.col("parent_id").alias("__p")).filter(F.col("__p").isNotNull()).distinct()
+               .withColumn("__is_parent", F.lit(True)))
+    base = (nodes.join(known, nodes["parent"] == known["__known"], "left")
+            .join(parents, nodes["node"] == parents["__p"], "left"))
     is_root = F.col("parent").isNull() | F.col("__exists").isNull()
-    state = base.select(
+    start = base.select(
         "node",
         F.when(is_root, F.lit(None).cast("long")).otherwise(F.col("parent")).alias("anc"),
         F.when(is_root, F.lit(None).cast("int")).otherwise(F.lit(1)).alias("dist"),
@@ -56,7 +63,10 @@ def order_parent_roots(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(is_root, F.lit(0)).alias("depth"),
         (F.col("parent").isNotNull() & F.col("__exists").isNull()).alias("dangling"),
         is_root.alias("done"),
+        F.coalesce(F.col("__is_parent"), F.lit(False)).alias("is_parent"),
     ).checkpoint(eager=True)
+    settled = start.filter(F.col("done") & ~F.col("is_parent")).drop("is_parent")
+    state = start.filter(~F.col("done") | F.col("is_parent")).drop("is_parent").checkpoint(eager=True)
     open_rows = state.filter(~F.col("done")).count()
     for _ in range(max_rounds):
         if open_rows == 0:
@@ -78,7 +88,7 @@ def order_parent_roots(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
         if still_open == open_rows:
             break
         open_rows = still_open
-    return state.select(
+    return settled.unionByName(state).select(
         F.col("node").alias("order_id"), F.col("root").alias("root_id"), "root_number",
         F.col("depth").cast("int").alias("depth"), F.coalesce(F.col("dangling") & F.col("done"), F.lit(False)).alias("dangling"),
     )
