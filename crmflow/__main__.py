@@ -42,6 +42,7 @@ JOBS = {
     "read_line_file": imports.read_line_file,
     "landed_file_checks": imports.landed_file_checks,
     "classify_line_updates": imports.classify_line_updates,
+    "line_file_class_counts": imports.line_file_class_counts,
     "resolve_order_by_number": imports.resolve_order_by_number,
     "stamp_upload_date": imports.stamp_upload_date,
     "import_line_updates": imports.import_line_updates,

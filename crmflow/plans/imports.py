@@ -72,6 +72,20 @@ def classify_line_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ln.classify_line_updates(lines, t("crm_orders", ["id", "number"]), t("order_lines", ["order_id", "item_number"]))
 
 
+def line_file_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every order-line file per class, to tell partners what was applied and what was rejected.
+
+    One row per (file, class) present: ``file_id, file_name, class, n_rows``.
+    """
+    t = Tables(spark, tables_dir)
+    files = ld.line_files(t("landed_files"))
+    lines = split_lines_once(files, "line_file_class_counts")
+    classified = ln.classify_line_updates(lines, t("crm_orders", ["id", "number"]),
+                                          t("order_lines", ["order_id", "item_number"]))
+    counts = classified.groupBy("file_id", "class").agg(F.count("*").alias("n_rows"))
+    return counts.join(files.select("file_id", "file_name"), "file_id").select("file_id", "file_name", "class", "n_rows")
+
+
 def resolve_order_by_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     lines = split_lines_once(ld.line_files(t("landed_files")), "resolve_order_by_number")
@@ -274,6 +288,12 @@ SELECT file_id, line_no, class, order_id, item_number,
 FROM classified
 """
 
+LINE_FILE_CLASS_COUNTS_SQL = _CLASSIFIED + """
+SELECT c.file_id, f.file_name, c.class, count(*) AS n_rows
+FROM classified c JOIN files f USING (file_id)
+GROUP BY c.file_id, f.file_name, c.class
+"""
+
 RESOLVE_ORDER_BY_NUMBER_SQL = _LINES + """
 SELECT DISTINCT fields[1] AS number_text,
   (SELECT min(o.id) FROM crm_orders o WHERE lower(rtrim(o.number)) = lower(rtrim(fields[1])) AND fields[1] <> '') AS order_id

@@ -37,6 +37,7 @@ CASES = [
     (imports.latest_catalog_archive, imports.LATEST_CATALOG_ARCHIVE_SQL),
     (imports.read_line_file, imports.READ_LINE_FILE_SQL),
     (imports.classify_line_updates, imports.CLASSIFY_LINE_UPDATES_SQL),
+    (imports.line_file_class_counts, imports.LINE_FILE_CLASS_COUNTS_SQL),
     (imports.resolve_order_by_number, imports.RESOLVE_ORDER_BY_NUMBER_SQL),
     (imports.stamp_upload_date, imports.STAMP_UPLOAD_DATE_SQL),
     (imports.import_line_updates, imports.IMPORT_LINE_UPDATES_SQL),
