@@ -73,3 +73,40 @@ def left_lookup(
 def semi(df: DataFrame, keys: DataFrame, on: str | list[str] | Column) -> DataFrame:
     """Rows of ``df`` whose key appears in ``keys`` (never duplicates rows)."""
     return df.join(keys, on, "left_semi")
+
+
+def match_names(codes: DataFrame, *, contains: str | None = None, equals: str | None = None,
+                exclude: str | None = None, name: str = "name") -> DataFrame:
+    """Lookup rows selected by name: containing a text (any case), equal to it, or not equal to it.
+
+    Equality ignores case and trailing spaces; a null name never matches any
+    of the three tests.
+    """
+    from crmflow.functions.text import norm_key
+
+    cond = F.lit(True)
+    if contains is not None:
+        cond = cond & F.col(name).ilike(f"%{contains}%")
+    if equals is not None:
+        cond = cond & (norm_key(name) == norm_key(F.lit(equals)))
+    if exclude is not None:
+        cond = cond & (norm_key(name) != norm_key(F.lit(exclude)))
+    return codes.filter(F.coalesce(cond, F.lit(False)))
+
+
+def resolve_ids(df: DataFrame, col: str, lookup: DataFrame, key: str, *, empty=None, empty_id=None,
+                out: str = "resolved_id") -> DataFrame:
+    """Add ``out``: the smallest ``lookup.id`` whose ``key`` equals ``df[col]``, never multiplying rows.
+
+    A value equal to ``empty`` resolves to ``empty_id`` without a lookup (an
+    empty text or a zero code stands for "no reference"); a miss gives null.
+    Lookup keys are first narrowed to the values ``df`` uses.
+    """
+    wanted = df.select(F.col(col).alias("__v")).filter(F.col("__v").isNotNull()).distinct()
+    cand = lookup.select(F.col(key).alias("__v"), "id").join(wanted, "__v", "left_semi")
+    best = cand.groupBy("__v").agg(F.min("id").alias("__id"))
+    joined = df.join(best, df[col] == best["__v"], "left").drop("__v")
+    value = F.col("__id")
+    if empty is not None:
+        value = F.when(F.col(col) == F.lit(empty), F.lit(empty_id).cast(best.schema["__id"].dataType)).otherwise(value)
+    return joined.withColumn(out, value).drop("__id")

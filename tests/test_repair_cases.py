@@ -66,3 +66,16 @@ def test_lock_package_cases(spark, tables_dir):
     assert repair.lock_package(spark, tables_dir, "nothing").count() == 0
     with pytest.raises(repair.RepairError):
         repair.lock_package(spark, tables_dir, "TWIN")
+
+
+def test_name_matching_and_key_resolution(spark):
+    from crmflow.operators.lookups import match_names, resolve_ids
+
+    codes = spark.createDataFrame([(1, "CB"), (2, "cb old"), (3, "Cash"), (4, None), (5, "CB  ")], "id bigint, name string")
+    assert {r.id for r in match_names(codes, contains="CB").collect()} == {1, 2, 5}
+    assert {r.id for r in match_names(codes, equals="cb").collect()} == {1, 5}
+    assert {r.id for r in match_names(codes, exclude="CB").collect()} == {2, 3}
+    lookup = spark.createDataFrame([(10, 7), (11, 7), (12, 8)], "id bigint, code int")
+    df = spark.createDataFrame([(1, 7), (2, 0), (3, 9), (4, None)], "row int, code int")
+    got = {r.row: r.resolved_id for r in resolve_ids(df, "code", lookup, "code", empty=0, empty_id=0).collect()}
+    assert got == {1: 10, 2: 0, 3: None, 4: None}
