@@ -32,10 +32,11 @@ def stage_archives(archives: DataFrame, tokens: list[str] = FEED_TOKENS, charset
     """Staged rows of every readable archive in ``archives`` (``file_id, file_name, content``).
 
     Output: ``archive_id, archive_name, archive_date, feed, member, line_no,
-    fields``.  Archives are unpacked once; routing picks members by name and
-    only the routed members' text is split.
+    fields``.  Archives are unpacked once and only candidate members (top
+    level, holding a feed token) are decompressed; routing then picks the
+    winning member per feed and only its text is split.
     """
-    members = explode_archives(archives, charset)
+    members = explode_archives(archives, charset, tokens)
     routed = route_members(members.drop("text"), tokens)
     picked = members.join(routed, ["archive_id", "archive_name", "member"], "inner")
     rows = member_lines(picked.select("archive_id", "archive_name", "feed", "member", "text"))

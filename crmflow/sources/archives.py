@@ -24,7 +24,8 @@ MEMBER_SCHEMA = (
 MEMBER_COLUMNS = ["archive_id", "archive_name", "member", "n_bytes", "top_level", "text"]
 
 
-def _members(batches: Iterator[pd.DataFrame], charset: str | None) -> Iterator[pd.DataFrame]:
+def _members(batches: Iterator[pd.DataFrame], charset: str | None,
+             tokens: list[str] | None) -> Iterator[pd.DataFrame]:
     # One output frame per archive, so only one archive's members are held at a time.
     for batch in batches:
         for fid, name, content in zip(batch["file_id"], batch["file_name"], batch["content"]):
@@ -34,23 +35,29 @@ def _members(batches: Iterator[pd.DataFrame], charset: str | None) -> Iterator[p
                     for info in z.infolist():
                         if info.is_dir():
                             continue
+                        top = "/" not in info.filename
+                        wanted = tokens is None or (top and any(tok in info.filename for tok in tokens))
+                        if not wanted:
+                            continue
                         text = z.read(info).decode(charset, errors="replace") if charset else None
-                        rows.append((fid, name, info.filename, info.file_size, "/" not in info.filename, text))
+                        rows.append((fid, name, info.filename, info.file_size, top, text))
             except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError):
                 continue  # not a readable archive: set aside
             if rows:
                 yield pd.DataFrame(rows, columns=MEMBER_COLUMNS)
 
 
-def explode_archives(files: DataFrame, charset: str | None = None) -> DataFrame:
+def explode_archives(files: DataFrame, charset: str | None = None, tokens: list[str] | None = None) -> DataFrame:
     """One row per file member of every readable ZIP in ``files`` (``file_id, file_name, content``).
 
     With ``charset`` each member is also decoded to ``text``; otherwise
-    ``text`` is null and only the directory is read.  Files that are not
-    readable archives give no rows.
+    ``text`` is null and only the directory is read.  With ``tokens`` only
+    top-level members whose name holds one of them are returned, so decoys
+    are never decompressed.  Files that are not readable archives give no
+    rows.
     """
     src = files.select("file_id", "file_name", "content")
-    return src.mapInPandas(lambda it: _members(it, charset), MEMBER_SCHEMA)
+    return src.mapInPandas(lambda it: _members(it, charset, tokens), MEMBER_SCHEMA)
 
 
 def archive_is_readable(content: bytes) -> bool:
