@@ -54,3 +54,34 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+@dataclass
+class LandingFolderSource:
+    """Raw partner files dropped under ``root/<folder>/``, read as a stream of landed-file rows.
+
+    Each new file becomes one row shaped like the ``landed_files`` table:
+    the id is a hash of the path, the landing time the file's modification
+    time.  Files are never moved or deleted; the checkpoint remembers which
+    were read.
+    """
+
+    root: str
+    max_files_per_batch: int | None = None
+
+    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        reader = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+                  .schema("path string, modificationTime timestamp, length bigint, content binary"))
+        if self.max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        parts = F.split(F.col("path"), "/")
+        return reader.load(self.root).select(
+            F.xxhash64("path").alias("file_id"),
+            F.element_at(parts, -2).alias("folder"),
+            F.element_at(parts, -1).alias("file_name"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+            F.col("length").alias("n_bytes"),
+            "content",
+        )

@@ -119,3 +119,24 @@ def test_late_older_file_never_overwrites_and_replay_changes_nothing(spark, tmp_
     assert spark_rows(line_updates.current_line_values(spark, out)) == first
     assert [(r[1], r[5]) for r in first] == [("New", 2)]
     assert [r.file_id for r in spark.read.parquet(out + "/set_aside").collect()] == [3]
+
+
+def test_line_updates_from_a_landing_folder(spark, tmp_path):
+    from crmflow.sources import landed as ld
+    from crmflow.streaming.common import LandingFolderSource
+
+    tables = str(tmp_path / "tables")
+    write_table(spark, tables, "crm_orders", [(1, "A"), (2, "B")], "id bigint, number string")
+    write_table(spark, tables, "order_lines", [(10, 1, 1), (20, 2, 1)], "id bigint, order_id bigint, item_number int")
+    landing = tmp_path / "landing" / "Products"
+    landing.mkdir(parents=True)
+    out = str(tmp_path / "out")
+    source = LandingFolderSource(str(tmp_path / "landing"))
+    (landing / "2024-01-02_10-00-00Products.csv").write_bytes("A;1;First;S;1;1\r\nB;1;Only;S;2;2\r\n".encode())
+    run_to_end(line_updates.start_line_updates(spark, source, tables, out, ONCE))
+    (landing / "2024-01-03_10-00-00Products.csv").write_bytes(b"A;1;Second;S;3;3\n")
+    run_to_end(line_updates.start_line_updates(spark, source, tables, out, ONCE))
+    got = {r.line_id: (r.name, r.quantity) for r in line_updates.current_line_values(spark, out).collect()}
+    assert got == {10: ("Second", 3.0), 20: ("Only", 2.0)}
+    batch = ld.landed_from_folder(spark, str(tmp_path / "landing"))
+    assert batch.count() == 2
