@@ -146,3 +146,21 @@ def test_rendered_lines_over_the_whole_history_match_sql(spark, sf001):
     got = spark_rows(lines)
     assert len(got) > 1000
     assert got == duck_rows(sf001, sql)
+
+
+def test_headers_keep_orders_without_contact_and_find_parents_outside_the_window(spark):
+    order_cols = ("id bigint, number string, type_id bigint, usr_id string, status string, owner_id bigint, "
+                  "payment_status_id bigint, payment_amount double, weight double, payment_method string, "
+                  "delivery_date timestamp_ntz, receiver_name string, contact_id bigint, contact_number string, "
+                  "comment string, parent_id bigint, delivery_service_id bigint, delivery_department string, "
+                  "delivery_type_id bigint, city string, address string, house string, corps string, apartment string, "
+                  "cost_delivery double, city_code string, street_code string")
+    base = [None] * 27
+    due_row = list(base)
+    due_row[0], due_row[1], due_row[4], due_row[15], due_row[12] = 1, "N1", "16", 5, None
+    due = spark.createDataFrame([tuple(due_row)], order_cols)
+    all_orders = spark.createDataFrame([(1, "N1"), (5, "P5")], "id bigint, number string")
+    contacts = spark.createDataFrame([(9, "x", "e@x", "001")], "id bigint, name string, email string, number_active_card string")
+    codes = spark.createDataFrame(CODES, CODES_SCHEMA)
+    rows = ex.order_headers_feed(due, all_orders, contacts, codes).collect()
+    assert [(r.order_id, r.email, r.parent, r.owner) for r in rows] == [(1, None, "P5", None)]

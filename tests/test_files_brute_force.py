@@ -177,3 +177,12 @@ def test_routing_rules(spark, tables_dir):
     members = {(r.member, r.top_level) for r in catalog.unzip_archives(spark, tables_dir).collect()}
     assert ("sub/RUSH_Prods.csv", False) in members and len(members) == 4
     assert catalog.ingest_catalog(spark, tables_dir).count() == 0
+
+
+def test_unknown_city_rules(spark):
+    from crmflow.operators.buyers import unknown_cities
+
+    staged = spark.createDataFrame([("kyiv",), ("Lviv",), ("Lviv ",), ("",), (None,), (" Kyiv",)], "city string")
+    codes = spark.createDataFrame([(1, "city", None, "Kyiv")], "id bigint, kind string, code string, name string")
+    got = {(r.city, r.n_rows) for r in unknown_cities(staged, codes).collect()}
+    assert got == {("Lviv", 2), ("", 1), (" Kyiv", 1)}
