@@ -78,7 +78,9 @@ def _batch_handler(spark: SparkSession, tables_dir: str, out: str, write_feed_fi
         written = spark.read.parquet(batch_path(f"{out}/exports", batch_id))
         written.filter(F.col("selection") == "new").select("order_id").write.mode("overwrite").parquet(
             batch_path(f"{out}/stamps", batch_id))
-        if write_feed_files and not written.isEmpty():
+        # The batch's latest change time names its feed files; null means nothing was exported.
+        run_at = written.agg(F.max("modified_on")).first()[0] if write_feed_files else None
+        if run_at is not None:
             orders = t("crm_orders").drop("status_id")
             latest = written.groupBy("order_id").agg(F.max(F.struct("modified_on", "status_code", "selection")).alias("v"))
             due = orders.join(latest, orders["id"] == latest["order_id"], "inner").select(
@@ -86,7 +88,6 @@ def _batch_handler(spark: SparkSession, tables_dir: str, out: str, write_feed_fi
                 F.col("v.status_code").cast("string").alias("status"), F.col("v.selection").alias("selection"))
             due.write.mode("overwrite").parquet(batch_path(f"{out}/due", batch_id))
             due = spark.read.parquet(batch_path(f"{out}/due", batch_id))
-            run_at = written.agg(F.max("modified_on")).first()[0]
             write_feeds(feeds_for(t, due), batch_path(f"{out}/feeds", batch_id), run_at, mode="overwrite")
 
     return handle
