@@ -43,7 +43,9 @@ def order_parent_roots(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
     Only orders that are still open or that are someone's parent can be
     looked up again, so the rounds work on that subset; orders resolved at
     the start that nobody points to (most orders) are set aside once.  The
-    working state is checkpointed every round to cut lineage.
+    working state is checkpointed every round to cut lineage.  ``max_rounds``
+    only guards against a runaway loop: 64 doubling rounds cover chains of
+    up to 2**64 hops, more than any table holds.
 
     Output: ``order_id, root_id, root_number, depth, dangling``.
     """
