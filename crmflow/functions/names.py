@@ -25,7 +25,7 @@ def valid_times_in(name: Column) -> Column:
     """All valid ``yyyy-MM-dd_HH-mm-ss`` times in ``name`` as TIMESTAMP_NTZ values."""
     found = F.regexp_extract_all(name, F.lit(TIME_CANDIDATES), 1)
     parsed = F.transform(
-        found,
+        F.filter(found, lambda s: _part(s, 18, 2) < 60),  # second 60 would roll over into the next minute
         lambda s: F.try_make_timestamp_ntz(
             _part(s, 1, 4), _part(s, 6, 2), _part(s, 9, 2), _part(s, 12, 2), _part(s, 15, 2), _part(s, 18, 2)
         ),
@@ -55,7 +55,8 @@ def catalog_name_date(name: Column) -> Column:
 
 def format_line_file_name(t: Column) -> Column:
     """The order-line file name rebuilt from its time."""
-    return F.concat(F.date_format(t, "yyyy-MM-dd_HH-mm-ss"), F.lit("Products.csv"))
+    text = F.translate(F.substring(t.cast("timestamp_ntz").cast("string"), 1, 19), " :", "_-")
+    return F.concat(text, F.lit("Products.csv"))
 
 
 def format_catalog_archive_name(d: Column) -> Column:

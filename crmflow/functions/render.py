@@ -14,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-FEED_TIME_FORMAT = "dd.MM.yyyy H:mm:ss"
 NULL_TIME_TEXT = "01.01.0001 0:00:00"
 FEED_SEPARATOR = ";"
 
@@ -28,6 +27,13 @@ def render_double(c: Column) -> Column:
     return F.coalesce(F.translate(text, ".", ","), F.lit("0"))
 
 
+def render_time(c: Column) -> Column:
+    """``dd.MM.yyyy H:mm:ss``, taken from the value's own digits: no time zone can shift it."""
+    text = c.cast("timestamp_ntz").cast("string")
+    day = F.concat_ws(".", F.substring(text, 9, 2), F.substring(text, 6, 2), F.substring(text, 1, 4))
+    return F.concat(day, F.lit(" "), F.substring(text, 12, 2).cast("int").cast("string"), F.substring(text, 14, 6))
+
+
 def render_value(c: Column, dtype: T.DataType) -> Column:
     """Feed text of one value of type ``dtype``."""
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
@@ -35,7 +41,7 @@ def render_value(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         return F.coalesce(c.cast("string"), F.lit("0"))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        return F.coalesce(F.date_format(c, FEED_TIME_FORMAT), F.lit(NULL_TIME_TEXT))
+        return F.coalesce(render_time(c), F.lit(NULL_TIME_TEXT))
     return F.coalesce(c.cast("string"), F.lit(""))
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign and ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # Optional sign, digits, at most one ',' or '.' decimal mark, at least one digit.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.,]?[0-9]*|[.,][0-9]+)$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+[.,]?[0-9]*|[.,][0-9]+)\z"
 BOM = "\ufeff"
 
 

@@ -70,10 +70,14 @@ def buyer_contact_changes(staged: DataFrame, files: DataFrame, contacts: DataFra
               .withColumn("__k", norm_key("member_id_pl")))
     best = latest.groupBy("__k").agg(F.max(F.struct("landed_at", "file_id", "row_no", "member_id_pl", "surname",
                                                     "given_name", "middle_name", "email", "number_acting_card")).alias("b"))
-    full_name = F.concat_ws(" ", "b.surname", "b.given_name", "b.middle_name")
+    def filled(column: str):
+        """The value without outer spaces; null when nothing is left, so it never replaces a contact's value."""
+        return F.nullif(F.trim(f"b.{column}"), F.lit(""))
+
+    full_name = F.concat_ws(" ", filled("surname"), filled("given_name"), filled("middle_name"))
     best = best.select("__k", F.col("b.member_id_pl").alias("member_id"),
                        F.when(F.length(full_name) > 0, full_name).alias("new_name"),
-                       F.col("b.email").alias("new_email"), F.col("b.number_acting_card").alias("new_card"))
+                       filled("email").alias("new_email"), filled("number_acting_card").alias("new_card"))
     existing = contacts.select("id", norm_key("member_id").alias("__k"))
     updates = best.join(existing, "__k", "inner").select(
         "id", "member_id", F.col("new_name").alias("name"), F.col("new_email").alias("email"),

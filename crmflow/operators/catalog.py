@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmflow.functions.names import catalog_name_date
-from crmflow.sources.archives import explode_archives, member_lines
+from crmflow.sources.archives import explode_feeds, member_lines
 
 # The five feed tokens a catalog member name can carry.
 FEED_TOKENS = ["RUSH_Buyers", "RUSH_InActivCards", "RUSH_Ours", "RUSH_Prods", "RUSH_Schedule"]
@@ -28,19 +28,17 @@ def route_members(members: DataFrame, tokens: list[str] = FEED_TOKENS) -> DataFr
     return routed.groupBy("archive_id", "archive_name", "feed").agg(F.max("member").alias("member"))
 
 
-def stage_archives(archives: DataFrame, tokens: list[str] = FEED_TOKENS, charset: str = CATALOG_CHARSET) -> DataFrame:
-    """Staged rows of every readable archive in ``archives`` (``file_id, file_name, content``).
+def read_archives(archives: DataFrame, tokens: list[str] = FEED_TOKENS, charset: str = CATALOG_CHARSET) -> DataFrame:
+    """Staged rows of ``archives`` (``file_id, file_name, content``), and a row with a null feed for each unreadable one.
 
-    Output: ``archive_id, archive_name, archive_date, feed, member, line_no,
-    fields``.  Archives are unpacked once and only candidate members (top
-    level, holding a feed token) are decompressed; routing then picks the
-    winning member per feed and only its text is split.
+    Each archive is unpacked once, and its winning members' lines are the only
+    text that leaves the reader.
     """
-    members = explode_archives(archives, charset, tokens)
-    routed = route_members(members.drop("text"), tokens)
-    picked = members.join(routed, ["archive_id", "archive_name", "member"], "inner")
-    rows = member_lines(picked.select("archive_id", "archive_name", "feed", "member", "text"))
-    return rows.select(
-        "archive_id", "archive_name", catalog_name_date(F.col("archive_name")).alias("archive_date"),
-        "feed", "member", "line_no", "fields",
-    )
+    rows = member_lines(explode_feeds(archives, tokens, charset))
+    return rows.select("archive_id", "archive_name", catalog_name_date(F.col("archive_name")).alias("archive_date"),
+                       "feed", "member", "line_no", "fields")
+
+
+def stage_archives(archives: DataFrame, tokens: list[str] = FEED_TOKENS, charset: str = CATALOG_CHARSET) -> DataFrame:
+    """Staged rows of every readable archive in ``archives``."""
+    return read_archives(archives, tokens, charset).filter(F.col("feed").isNotNull())

@@ -30,7 +30,7 @@ def latest_order_state(order_changes: DataFrame) -> DataFrame:
     )
 
 
-def order_parent_roots(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
+def order_parent_roots(orders: DataFrame) -> DataFrame:
     """Follow ``parent_id`` to the top of each order family by pointer jumping.
 
     Each round joins the unresolved orders with the state of their current
@@ -43,9 +43,7 @@ def order_parent_roots(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
     Only orders that are still open or that are someone's parent can be
     looked up again, so the rounds work on that subset; orders resolved at
     the start that nobody points to (most orders) are set aside once.  The
-    working state is checkpointed every round to cut lineage.  ``max_rounds``
-    only guards against a runaway loop: 64 doubling rounds cover chains of
-    up to 2**64 hops, more than any table holds.
+    working state is checkpointed every round to cut lineage.
 
     Output: ``order_id, root_id, root_number, depth, dangling``.
     """
@@ -53,8 +51,10 @@ def order_parent_roots(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
     known = orders.select(F.col("id").alias("__known"), F.lit(True).alias("__exists"))
     parents = (orders.select(F.col("parent_id").alias("__p")).filter(F.col("__p").isNotNull()).distinct()
                .withColumn("__is_parent", F.lit(True)))
-    base = (nodes.join(known, nodes["parent"] == known["__known"], "left")
-            .join(parents, nodes["node"] == parents["__p"], "left"))
+    # Orders without a parent, most of them, would all meet in one task of the join on the parent.
+    linked = nodes.filter(F.col("parent").isNotNull()).join(known, F.col("parent") == known["__known"], "left").drop("__known")
+    alone = nodes.filter(F.col("parent").isNull()).withColumn("__exists", F.lit(None).cast("boolean"))
+    base = linked.unionByName(alone).join(parents, F.col("node") == parents["__p"], "left")
     is_root = F.col("parent").isNull() | F.col("__exists").isNull()
     start = base.select(
         "node",
@@ -70,9 +70,7 @@ def order_parent_roots(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
     settled = start.filter(F.col("done") & ~F.col("is_parent")).drop("is_parent")
     state = start.filter(~F.col("done") | F.col("is_parent")).drop("is_parent").checkpoint(eager=True)
     open_rows = state.filter(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if open_rows == 0:
-            break
+    while open_rows:
         a = state.select(*[F.col(c).alias(f"a_{c}") for c in state.columns])
         todo = state.filter(~F.col("done")).join(a, F.col("anc") == F.col("a_node"), "inner")
         advanced = todo.select(

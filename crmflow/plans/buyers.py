@@ -82,6 +82,9 @@ def merge_buyers_into_contacts(spark: SparkSession, tables_dir: str) -> DataFram
     folder = new_run_folder(spark, "merge_buyers_into_contacts")
     write_snapshot(changes, f"{folder}/changes")
     changes = spark.read.parquet(f"{folder}/changes")
+    created = changes.filter(F.col("action") == "insert").select("id")
+    if not created.join(t("contacts", ["id"]), "id", "left_semi").isEmpty():
+        raise RuntimeError("the id of a new contact already exists in contacts")
     write_snapshot(by.apply_contact_changes(t("contacts"), changes), f"{folder}/contacts")
     return changes.select("id", "member_id", "name", "email", "number_active_card", "action")
 

@@ -32,9 +32,9 @@ def grid_point_at_or_after(t: datetime, start: datetime = GRID_START, step: time
 
 
 def default_run_time(orders: DataFrame, offset: timedelta = ex.OFFSET) -> datetime:
-    """The first five-minute grid point whose window holds the latest ``modified_on``."""
+    """The first five-minute grid point whose window holds the latest ``modified_on``; the grid's start without orders."""
     latest = orders.agg(F.max("modified_on")).first()[0]
-    return grid_point_at_or_after(latest + offset)
+    return grid_point_at_or_after(latest + offset) if latest else GRID_START
 
 
 def _run_time(tables: Tables, as_of: datetime | None) -> datetime:

@@ -37,11 +37,6 @@ def append_run_log(spark: SparkSession, log_path: str, job: str, message: str) -
     spark.createDataFrame(row, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
 
 
-def write_batch_log(spark: SparkSession, path: str, job: str, message: str, logged_at: datetime) -> None:
-    """Write the log row of one streaming batch to its own folder, so a replayed batch rewrites it."""
-    spark.createDataFrame([(job, message, logged_at)], RUN_LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
-
-
 @contextmanager
 def legacy_charsets(spark: SparkSession):
     """Let ``encode``/``decode`` use Java charsets such as Windows-1251 while the block runs.

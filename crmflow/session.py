@@ -13,16 +13,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder this session writes snapshots and logs under.
 
-    On a cluster the folder is ``spark.checkpoint.dir``, which must point at
-    storage every executor can reach.  Only when the session has none (a local
-    session, as in tests) is a private folder created and registered, so that
-    ``DataFrame.checkpoint()`` also works.
+    That is ``spark.checkpoint.dir``, else the folder set with
+    ``SparkContext.setCheckpointDir``.  On a cluster one of them must name
+    storage that every executor can reach.  A local session that has neither
+    gets a private folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="crmflow-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crmflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

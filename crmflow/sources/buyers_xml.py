@@ -73,7 +73,8 @@ def read_buyer_blobs(files: DataFrame) -> DataFrame:
 
 
 def parse_document(text: str) -> ET.Element:
-    return ET.fromstring(text.encode("utf-8"))
+    """Parse a document as UTF-8, whatever encoding its first line declares."""
+    return ET.fromstring(text.encode("utf-8"), ET.XMLParser(encoding="utf-8"))
 
 
 def document_is_well_formed(text: str) -> bool:

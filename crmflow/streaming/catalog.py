@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crmflow.operators import catalog as cat
-from crmflow.operators.checks import container_readable
-from crmflow.plans.sinks import write_batch_log
 from crmflow.sources import landed as ld
 from crmflow.session import ensure_checkpoint_dir, new_run_folder
 from crmflow.streaming.common import DEFAULT_TRIGGER, LANDED_SCHEMA, StreamSource, batch_path, read_batches, run_to_end
@@ -19,17 +17,17 @@ STAGED_SCHEMA = ("archive_id bigint, archive_name string, archive_date date, fee
 
 def _batch_handler(spark: SparkSession, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.filter(F.col("folder") == ld.CATALOGS).withColumn(
-            "readable", container_readable(F.col("folder"), F.col("content")))
-        files.filter(~F.col("readable")).select("file_id", "file_name", "landed_at").write.mode("overwrite").parquet(
+        files = batch.filter(F.col("folder") == ld.CATALOGS)
+        cat.read_archives(files).write.mode("overwrite").parquet(batch_path(f"{out}/read", batch_id))
+        done = spark.read.parquet(batch_path(f"{out}/read", batch_id))
+        done.filter(F.col("feed").isNull()).select("archive_id", "archive_name").write.mode("overwrite").parquet(
             batch_path(f"{out}/set_aside", batch_id))
-        staged = cat.stage_archives(files.filter(F.col("readable")))
-        staged.write.mode("overwrite").parquet(batch_path(f"{out}/staged", batch_id))
-        done = spark.read.parquet(batch_path(f"{out}/staged", batch_id))
-        members = [r["member"] for r in done.select("member").distinct().orderBy("member").collect()]
+        # One log row per member: a backlog of any size is logged without passing through the driver.
         logged_at = batch.agg(F.max("landed_at")).first()[0]
-        write_batch_log(spark, batch_path(f"{out}/run_log", batch_id), "stream_catalog_archives",
-                        "; ".join(members), logged_at)
+        members = done.filter(F.col("feed").isNotNull()).select("member").distinct()
+        members.select(F.lit("stream_catalog_archives").alias("job"), F.col("member").alias("message"),
+                       F.lit(str(logged_at) if logged_at else None).cast("timestamp_ntz").alias("logged_at")).write.mode("overwrite").parquet(
+            batch_path(f"{out}/run_log", batch_id))
 
     return handle
 
@@ -42,7 +40,7 @@ def start_catalog_archives(spark: SparkSession, source: StreamSource, out: str,
 
 
 def staged_catalog_rows(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_batches(spark, f"{out}/staged", STAGED_SCHEMA)
+    rows = read_batches(spark, f"{out}/read", STAGED_SCHEMA).filter(F.col("feed").isNotNull())
     return rows.select("archive_id", "archive_name", "archive_date", "feed", "member", "line_no", "fields")
 
 

@@ -39,6 +39,29 @@ def batch_path(folder: str, batch_id: int) -> str:
     return f"{folder}/batch_id={batch_id}"
 
 
+# After so many batches their rows are also written as one folder, so that later batches open few.
+COMPACT_EVERY = 100
+
+
+def earlier_batches(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """The rows that all batches before ``batch_id`` have written to ``folder``.
+
+    Every hundredth batch first writes the rows of all batches before it as one
+    folder beside ``folder``.  A replayed batch writes the same rows again.
+    """
+    start = batch_id // COMPACT_EVERY * COMPACT_EVERY
+
+    def read(first: int, last: int) -> DataFrame:
+        paths = [batch_path(folder, i) for i in range(first, last)]
+        if first:
+            paths.append(f"{folder}_compact/until={first}")
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    if start and start == batch_id:
+        read(start - COMPACT_EVERY, start).write.mode("overwrite").parquet(f"{folder}_compact/until={start}")
+    return read(start, batch_id)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()

@@ -36,13 +36,13 @@ def _batch_handler(spark: SparkSession, tables_dir: str, out: str):
         lines = spark.read.parquet(batch_path(f"{out}/lines", batch_id))
         classified = ln.classify_line_updates(lines, t("crm_orders", ["id", "number"]),
                                               t("order_lines", ["order_id", "item_number"]))
-        classified = classified.join(dated.select("file_id", "name_time"), "file_id")
+        classified = classified.join(dated.select("file_id", "name_time", "landed_at"), "file_id")
         classified.write.mode("overwrite").parquet(batch_path(f"{out}/classified", batch_id))
         classified = spark.read.parquet(batch_path(f"{out}/classified", batch_id))
         classified.filter(F.col("class") != "matched").write.mode("overwrite").parquet(
             batch_path(f"{out}/rejects", batch_id))
         (classified.filter(F.col("class").isin(*ln.STAMPED_CLASSES)).groupBy("order_id")
-         .agg(F.max("name_time").alias("upload_date"))
+         .agg(F.max("landed_at").alias("upload_date"))
          .write.mode("overwrite").parquet(batch_path(f"{out}/stamps", batch_id)))
         matched = (classified.filter(F.col("class") == "matched").withColumnRenamed("file_id", "source_file_id")
                    .withColumnRenamed("line_no", "source_line_no"))
@@ -70,8 +70,25 @@ def current_line_values(spark: SparkSession, out: str) -> DataFrame:
                        F.col("b.source_file_id").alias("source_file_id"), F.col("b.source_line_no").alias("source_line_no"))
 
 
+def write_stamped_orders(spark: SparkSession, tables_dir: str, out: str) -> str:
+    """Write the ``crm_orders`` snapshot in which orders named by a file carry the time the latest of them landed.
+
+    The stamps follow from the files alone, so a replayed batch or a second
+    call gives the same snapshot.
+    """
+    stamps = (read_batches(spark, f"{out}/stamps", "order_id bigint, upload_date timestamp_ntz").groupBy("order_id")
+              .agg(F.max("upload_date").alias("__stamp")).withColumnRenamed("order_id", "__order"))
+    orders = Tables(spark, tables_dir)("crm_orders")
+    stamped = F.coalesce("__stamp", "upload_date").alias("upload_date")
+    joined = orders.join(stamps, F.col("id") == F.col("__order"), "left")
+    path = f"{out}/crm_orders"
+    joined.select(*[stamped if c == "upload_date" else F.col(c) for c in orders.columns]).write.mode("overwrite").parquet(path)
+    return path
+
+
 def stream_line_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "stream_line_updates")
     source = StreamSource(tables_dir, "landed_files.parquet")
     run_to_end(start_line_updates(spark, source, tables_dir, out, {"availableNow": True}))
+    write_stamped_orders(spark, tables_dir, out)
     return current_line_values(spark, out)

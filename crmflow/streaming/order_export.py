@@ -7,9 +7,11 @@ unstamped order goes out as ``new`` and stamps the order; a change with code
 6 or 13 on a stamped order goes out as ``followup``; anything else exports
 nothing.  Late changes are processed when they arrive, never dropped.
 
-Each batch reads the stamps of earlier batches only, writes its exports and
-its new stamps under its batch id, and writes the four feeds for its
-exported orders.  Replaying a batch rewrites the same folders.
+Each batch reads what earlier batches exported, writes its own exports under
+its batch id, and writes the four feeds: a Status line for every exported
+change, and the other three for the exported orders.  A change that is
+captured again in a later batch is not exported again.  Replaying a batch
+rewrites the same folders.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crmflow.operators import export as ex
 from crmflow.plans.export import feeds_for, write_feeds
 from crmflow.session import Tables, ensure_checkpoint_dir, new_run_folder
-from crmflow.streaming.common import DEFAULT_TRIGGER, StreamSource, batch_path, read_batches, run_to_end
+from crmflow.streaming.common import DEFAULT_TRIGGER, StreamSource, batch_path, earlier_batches, read_batches, run_to_end
 
 CHANGES_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
@@ -32,31 +34,31 @@ CHANGES_SCHEMA = T.StructType([
     T.StructField("captured_at", T.TimestampNTZType()),
 ])
 EXPORTS_SCHEMA = "order_id bigint, number string, modified_on timestamp_ntz, status_code int, selection string"
+CHANGE_KEY = ["order_id", "modified_on", "status_code"]
 
 
-def export_changes(changes: DataFrame, codes: DataFrame, stamped: DataFrame) -> DataFrame:
-    """Exports of one batch of changes given the orders stamped before it.
+def export_changes(changes: DataFrame, codes: DataFrame, exported: DataFrame) -> DataFrame:
+    """Exports of one batch of changes, given everything ``exported`` before it.
 
     Within an order the changes are ordered by capture (``captured_at``, then
     ``modified_on``, ``status_id`` and ``number``).  The first code-16 change
     of an order is found by an aggregate (a struct minimum), not a window, so
     an order with a huge number of changes is pre-aggregated on every map task
     instead of sorted in one.  A code-16 change is new when it is that first
-    one and no earlier batch stamped the order; a code 6 or 13 change is a
-    follow-up when an earlier batch stamped the order or it comes after the
-    first code-16 change of this batch.
+    one and the order was not exported as new before; a code 6 or 13 change is
+    a follow-up when the order was, or when it comes after the first code-16
+    change of this batch.  Of several captures of one change the first counts.
     """
     rows = changes.distinct().join(codes, changes["status_id"] == codes["id"], "inner").drop(codes["id"])
     key = F.struct("captured_at", "modified_on", "status_id", "number")
     rows = rows.withColumn("__key", key)
     first_new = (rows.filter(F.col("status_code").isin(*ex.NEW_CODES)).groupBy("order_id")
                  .agg(F.min("__key").alias("__first")))
-    # An order is stamped at most once, so the stamps need no distinct; they
-    # are first narrowed to the orders of this batch (a small, broadcastable
-    # key set), so the growing stamp set is only scanned, never shuffled.
-    batch_orders = rows.select("order_id").distinct()
-    prior = (stamped.select("order_id").join(batch_orders, "order_id", "left_semi")
-             .select(F.col("order_id").alias("__s")).withColumn("__prior", F.lit(True)))
+    # Earlier exports are narrowed to the orders of this batch (a small,
+    # broadcastable key set), so the growing history is only scanned.
+    before = exported.join(rows.select("order_id").distinct(), "order_id", "left_semi")
+    # An order is exported as new at most once, so these need no distinct.
+    prior = before.filter(F.col("selection") == "new").select(F.col("order_id").alias("__s"), F.lit(True).alias("__prior"))
     rows = rows.join(first_new, "order_id", "left").join(prior, F.col("order_id") == F.col("__s"), "left")
     stamped_before = F.coalesce(F.col("__prior"), F.lit(False)) | F.coalesce(F.col("__key") > F.col("__first"), F.lit(False))
     is_new = (F.col("status_code").isin(*ex.NEW_CODES) & (F.col("__key") == F.col("__first"))
@@ -64,20 +66,19 @@ def export_changes(changes: DataFrame, codes: DataFrame, stamped: DataFrame) ->
     sel = (F.when(is_new, F.lit("new"))
            .when(F.col("status_code").isin(*ex.FOLLOWUP_CODES) & stamped_before, F.lit("followup")))
     out = rows.withColumn("selection", sel).filter(F.col("selection").isNotNull())
-    return out.select("order_id", "number", "modified_on", "status_code", "selection")
+    out = out.groupBy(*CHANGE_KEY).agg(F.min(F.struct("__key", "selection")).alias("v"))
+    out = out.join(before.select(*CHANGE_KEY), CHANGE_KEY, "left_anti")
+    return out.select("order_id", F.col("v.__key.number").alias("number"), "modified_on", "status_code",
+                      F.col("v.selection").alias("selection"))
 
 
 def _batch_handler(spark: SparkSession, tables_dir: str, out: str, write_feed_files: bool = True):
     def handle(batch: DataFrame, batch_id: int) -> None:
         t = Tables(spark, tables_dir)
         codes = ex.status_codes(t("ref_codes"))
-        earlier = read_batches(spark, f"{out}/stamps", "order_id bigint, batch_id int")
-        earlier = earlier.filter(F.col("batch_id") < batch_id) if "batch_id" in earlier.columns else earlier
-        exports = export_changes(batch, codes, earlier)
+        exports = export_changes(batch, codes, earlier_batches(spark, f"{out}/exports", batch_id, EXPORTS_SCHEMA))
         exports.write.mode("overwrite").parquet(batch_path(f"{out}/exports", batch_id))
-        written = spark.read.parquet(batch_path(f"{out}/exports", batch_id))
-        written.filter(F.col("selection") == "new").select("order_id").write.mode("overwrite").parquet(
-            batch_path(f"{out}/stamps", batch_id))
+        written = spark.read.schema(EXPORTS_SCHEMA).parquet(batch_path(f"{out}/exports", batch_id))
         # The batch's latest change time names its feed files; null means nothing was exported.
         run_at = written.agg(F.max("modified_on")).first()[0] if write_feed_files else None
         if run_at is not None:
@@ -88,7 +89,8 @@ def _batch_handler(spark: SparkSession, tables_dir: str, out: str, write_feed_fi
                 F.col("v.status_code").cast("string").alias("status"), F.col("v.selection").alias("selection"))
             due.write.mode("overwrite").parquet(batch_path(f"{out}/due", batch_id))
             due = spark.read.parquet(batch_path(f"{out}/due", batch_id))
-            write_feeds(feeds_for(t, due), batch_path(f"{out}/feeds", batch_id), run_at, mode="overwrite")
+            status = written.select("order_id", "number", F.col("status_code").cast("string").alias("status"), "modified_on")
+            write_feeds(feeds_for(t, due) | {"Status": status}, batch_path(f"{out}/feeds", batch_id), run_at, mode="overwrite")
 
     return handle
 
@@ -114,8 +116,7 @@ def start_order_export_codes_only(spark: SparkSession, source: StreamSource, cod
 def exported_changes(spark: SparkSession, out: str) -> DataFrame:
     """Everything the stream has exported so far, one row per exported change."""
     rows = read_batches(spark, f"{out}/exports", EXPORTS_SCHEMA)
-    return rows.select("order_id", "number", "modified_on", "status_code", "selection").dropDuplicates(
-        ["order_id", "modified_on", "status_code"])
+    return rows.select("order_id", "number", "modified_on", "status_code", "selection")
 
 
 def stream_order_export(spark: SparkSession, tables_dir: str) -> DataFrame:
