@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -92,3 +92,22 @@ def order_parent_roots(orders: DataFrame) -> DataFrame:
         F.col("node").alias("order_id"), F.col("root").alias("root_id"), "root_number",
         F.col("depth").cast("int").alias("depth"), F.coalesce(F.col("dangling") & F.col("done"), F.lit(False)).alias("dangling"),
     )
+
+
+def order_status_history(order_changes: DataFrame, codes: DataFrame) -> DataFrame:
+    """One row per period in which an order kept a status.
+
+    A change takes effect at its ``modified_on``; of several rows with one
+    ``modified_on`` the latest capture counts, then the greater status id.
+    ``codes`` has ``id`` and ``status``.  Output: ``order_id, status_id, status,
+    valid_from, valid_to``; the last period of an order has no end.
+    """
+    moments = order_changes.groupBy("order_id", "modified_on").agg(F.max(F.struct("captured_at", "status_id")).alias("v"))
+    in_time = Window.partitionBy("order_id").orderBy("valid_from")
+    moments = moments.select("order_id", F.col("modified_on").alias("valid_from"), F.col("v.status_id").alias("status_id"))
+    starts = moments.select(
+        "*", F.lag(F.struct("status_id")).over(in_time).alias("before")).filter(
+        F.col("before").isNull() | ~F.col("before.status_id").eqNullSafe(F.col("status_id")))
+    periods = starts.withColumn("valid_to", F.lead("valid_from").over(in_time))
+    return periods.join(codes, F.col("status_id") == codes["id"], "left").select(
+        "order_id", "status_id", "status", "valid_from", "valid_to")

@@ -97,6 +97,25 @@ def updated_lines(order_lines: DataFrame, winners: DataFrame) -> DataFrame:
     return lines.join(winners, ["order_id", "item_number"], "inner")
 
 
+def relinked_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines whose SKU names other products than the one they link to.
+
+    ``line_id, sku, old_product_id, new_product_id``: the new product is the
+    smallest id among those with the SKU as their code.
+    """
+    def key(column: str):
+        return F.nullif(norm_key(column), F.lit(""))
+
+    lines = order_lines.select(F.col("id").alias("line_id"), "sku", F.col("product_id").alias("old_product_id"), key("sku").alias("__k"))
+    coded = products.select("id", key("code").alias("__k")).filter(F.col("__k").isNotNull())
+    named = lines.filter(F.col("__k").isNotNull()).join(
+        coded.groupBy("__k").agg(F.min("id").alias("new_product_id")), "__k")
+    # Only lines that link elsewhere need to know whether that product has the code, too.
+    others = named.filter(~F.col("old_product_id").eqNullSafe(F.col("new_product_id")))
+    right = coded.select(F.col("id").alias("old_product_id"), "__k")
+    return others.join(right, ["old_product_id", "__k"], "left_anti").select("line_id", "sku", "old_product_id", "new_product_id")
+
+
 def apply_line_updates(order_lines: DataFrame, winners: DataFrame) -> DataFrame:
     """Next ``order_lines`` snapshot: hit lines take the winners' four values, all else unchanged."""
     w = winners.select("order_id", "item_number", *[F.col(c).alias(f"__new_{c}") for c in UPDATED_COLUMNS]).withColumn(

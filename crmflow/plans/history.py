@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crmflow.operators import changes, integrity
+from crmflow.operators.export import status_codes
 from crmflow.session import Tables, ensure_checkpoint_dir
 
 
@@ -13,6 +14,13 @@ def latest_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.latest_order_state(t("order_changes"))
 
 
+def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's statuses with the time each was valid."""
+    t = Tables(spark, tables_dir)
+    changed = t("order_changes", ["order_id", "status_id", "modified_on", "captured_at"])
+    return changes.order_status_history(changed, status_codes(t("ref_codes")))
+
+
 def order_parent_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     t = Tables(spark, tables_dir)
@@ -41,6 +49,21 @@ SELECT r.order_id, r.number, r.status_id, r.modified_on, r.captured_at, v.n_vers
 FROM ranked r JOIN versions v USING (order_id) WHERE rn = 1
 """
 
+ORDER_STATUS_HISTORY_SQL = """
+WITH moments AS (
+  SELECT DISTINCT ON (order_id, modified_on) order_id, modified_on, status_id FROM order_changes
+  ORDER BY order_id, modified_on, captured_at DESC, status_id DESC NULLS LAST
+),
+marked AS (
+  SELECT *, lag(status_id) OVER w AS before, row_number() OVER w AS n FROM moments
+  WINDOW w AS (PARTITION BY order_id ORDER BY modified_on)
+),
+starts AS (SELECT * FROM marked WHERE n = 1 OR before IS DISTINCT FROM status_id)
+SELECT s.order_id, s.status_id, c.code AS status, s.modified_on AS valid_from,
+       lead(s.modified_on) OVER (PARTITION BY s.order_id ORDER BY s.modified_on) AS valid_to
+FROM starts s LEFT JOIN ref_codes c ON c.id = s.status_id AND c.kind = 'order_status'
+"""
+
 ORDER_PARENT_ROOTS_SQL = """
 WITH RECURSIVE walk(order_id, cur, depth) AS (
   SELECT id, id, 0 FROM crm_orders

@@ -197,6 +197,29 @@ def apply_all_line_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_line_backlog(dated_line_files(t("landed_files")), t("crm_orders"), t("order_lines"))
 
 
+def relink_line_products(spark: SparkSession, tables_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Repoint order lines to the product their SKU names, after all line files are applied.
+
+    Partner files overwrite a line's SKU but not its product.  Writes the next
+    ``order_lines`` snapshot with the files' values and the new links, and
+    returns the lines whose product changes.
+    """
+    t = Tables(spark, tables_dir)
+    folder = out_folder or new_run_folder(spark, "relink_line_products")
+    order_lines = t("order_lines")
+    hits = materialize(apply_all_line_files(spark, tables_dir), "relink_line_products", "hits")
+    news = hits.select("line_id", F.struct(*ln.UPDATED_COLUMNS).alias("__new"))
+    updated = order_lines.join(news, F.col("id") == F.col("line_id"), "left").select(*[
+        F.when(F.col("__new").isNotNull(), F.col(f"__new.{c}")).otherwise(F.col(c)).alias(c) if c in ln.UPDATED_COLUMNS else F.col(c)
+        for c in order_lines.columns])
+    write_snapshot(ln.relinked_lines(updated, t("products", ["id", "code"])), f"{folder}/relinked")
+    relinked = spark.read.parquet(f"{folder}/relinked")
+    links = relinked.select("line_id", "new_product_id")
+    write_snapshot(updated.join(links, F.col("id") == F.col("line_id"), "left").select(*[
+        F.coalesce("new_product_id", c).alias(c) if c == "product_id" else F.col(c) for c in order_lines.columns]), f"{folder}/order_lines")
+    return relinked
+
+
 # DuckDB SQL over the tables as views: the same results stated declaratively.
 _NAME_TIME = """
   list_max(list_transform(regexp_extract_all({name}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}_[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}'),

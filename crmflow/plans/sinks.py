@@ -37,6 +37,16 @@ def append_run_log(spark: SparkSession, log_path: str, job: str, message: str) -
     spark.createDataFrame(row, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one whole file to any store that Spark can reach; refuses to overwrite."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 @contextmanager
 def legacy_charsets(spark: SparkSession):
     """Let ``encode``/``decode`` use Java charsets such as Windows-1251 while the block runs.

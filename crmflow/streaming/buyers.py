@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crmflow.sources import buyers_xml as bx
 from crmflow.sources import landed as ld
 from crmflow.session import ensure_checkpoint_dir, new_run_folder
-from crmflow.streaming.common import DEFAULT_TRIGGER, LANDED_SCHEMA, StreamSource, batch_path, read_batches, run_to_end
+from crmflow.streaming.common import DEFAULT_TRIGGER, LANDED_SCHEMA, StreamSource, batch_path, read_batches, run_to_end, table_source
 
 STAGING_SCHEMA = "file_id bigint, row_no int, " + ", ".join(f"{c} string" for c in bx.STAGING_COLUMNS)
 
@@ -39,5 +39,5 @@ def staged_buyer_rows(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_buyer_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "stream_buyer_staging")
-    run_to_end(start_buyer_staging(spark, StreamSource(tables_dir, "landed_files.parquet"), out, {"availableNow": True}))
+    run_to_end(start_buyer_staging(spark, table_source(tables_dir, "landed_files"), out, {"availableNow": True}))
     return staged_buyer_rows(spark, out)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crmflow.operators import catalog as cat
 from crmflow.sources import landed as ld
 from crmflow.session import ensure_checkpoint_dir, new_run_folder
-from crmflow.streaming.common import DEFAULT_TRIGGER, LANDED_SCHEMA, StreamSource, batch_path, read_batches, run_to_end
+from crmflow.streaming.common import DEFAULT_TRIGGER, LANDED_SCHEMA, StreamSource, batch_path, read_batches, run_to_end, table_source
 
 STAGED_SCHEMA = ("archive_id bigint, archive_name string, archive_date date, feed string, member string, "
                  "line_no int, fields array<string>")
@@ -46,5 +46,5 @@ def staged_catalog_rows(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_catalog_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "stream_catalog_archives")
-    run_to_end(start_catalog_archives(spark, StreamSource(tables_dir, "landed_files.parquet"), out, {"availableNow": True}))
+    run_to_end(start_catalog_archives(spark, table_source(tables_dir, "landed_files"), out, {"availableNow": True}))
     return staged_catalog_rows(spark, out)

@@ -35,6 +35,15 @@ class StreamSource:
         return reader.parquet(self.folder)
 
 
+def table_source(tables_dir: str, name: str) -> StreamSource:
+    """A table of ``tables_dir`` as a stream, whether it is one Parquet file or a folder of them.
+
+    The stream reader takes a plain path for a folder only; a pattern, here one
+    that fits just the table's own name, may stand for either.
+    """
+    return StreamSource(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
+
+
 def batch_path(folder: str, batch_id: int) -> str:
     return f"{folder}/batch_id={batch_id}"
 

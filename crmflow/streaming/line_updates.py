@@ -19,7 +19,7 @@ from crmflow.functions.names import line_file_name_time
 from crmflow.operators import lines as ln
 from crmflow.sources import landed as ld
 from crmflow.session import Tables, ensure_checkpoint_dir, new_run_folder
-from crmflow.streaming.common import DEFAULT_TRIGGER, LANDED_SCHEMA, StreamSource, batch_path, read_batches, run_to_end
+from crmflow.streaming.common import DEFAULT_TRIGGER, LANDED_SCHEMA, StreamSource, batch_path, read_batches, run_to_end, table_source
 
 UPDATES_SCHEMA = ("line_id bigint, name string, sku string, quantity double, in_stock double, "
                   "source_file_id bigint, source_line_no int, name_time timestamp_ntz")
@@ -88,7 +88,7 @@ def write_stamped_orders(spark: SparkSession, tables_dir: str, out: str) -> str:
 
 def stream_line_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "stream_line_updates")
-    source = StreamSource(tables_dir, "landed_files.parquet")
+    source = table_source(tables_dir, "landed_files")
     run_to_end(start_line_updates(spark, source, tables_dir, out, {"availableNow": True}))
     write_stamped_orders(spark, tables_dir, out)
     return current_line_values(spark, out)

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crmflow.operators import export as ex
 from crmflow.plans.export import feeds_for, write_feeds
 from crmflow.session import Tables, ensure_checkpoint_dir, new_run_folder
-from crmflow.streaming.common import DEFAULT_TRIGGER, StreamSource, batch_path, earlier_batches, read_batches, run_to_end
+from crmflow.streaming.common import DEFAULT_TRIGGER, StreamSource, batch_path, earlier_batches, read_batches, run_to_end, table_source
 
 CHANGES_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
@@ -122,7 +122,7 @@ def exported_changes(spark: SparkSession, out: str) -> DataFrame:
 def stream_order_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the export stream over the captured changes until caught up, and return its exports."""
     out = new_run_folder(spark, "stream_order_export")
-    source = StreamSource(tables_dir, "order_changes.parquet")
+    source = table_source(tables_dir, "order_changes")
     run_to_end(start_order_export(spark, source, tables_dir, out, {"availableNow": True}))
     return exported_changes(spark, out)
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from crmflow.plans import export, history, imports, repair
+from crmflow.plans import export, history, identities, imports, repair
 from crmflow.plans import buyers as buyer_jobs
 from crmflow.streaming import line_updates, order_export
 from duck_compare import duck_rows, spark_rows
@@ -20,6 +20,9 @@ CASES = [
     (export.feed_field_violations, export.FEED_FIELD_VIOLATIONS_SQL),
     (export.export_catch_up, export.EXPORT_CATCH_UP_SQL),
     (history.latest_order_state, history.LATEST_ORDER_STATE_SQL),
+    (history.order_status_history, history.ORDER_STATUS_HISTORY_SQL),
+    (identities.link_contact_identities, identities.LINK_CONTACT_IDENTITIES_SQL),
+    (identities.merge_duplicate_records, identities.MERGE_DUPLICATE_RECORDS_SQL),
     (history.order_parent_roots, history.ORDER_PARENT_ROOTS_SQL),
     (history.dangling_references, history.DANGLING_REFERENCES_SQL),
     (history.repeated_line_items, history.REPEATED_LINE_ITEMS_SQL),
