@@ -1,5 +1,6 @@
 """Streaming jobs over files that land in several batches, with restarts and replays."""
 
+import glob
 import os
 import time
 from datetime import datetime
@@ -11,7 +12,7 @@ from crmflow.plans import catalog, imports
 from crmflow.plans import buyers as buyer_jobs
 from crmflow.streaming import buyers as buyer_stream
 from crmflow.streaming import catalog as catalog_stream
-from crmflow.streaming import line_updates, order_export
+from crmflow.streaming import common, line_updates, order_export
 from crmflow.streaming.common import StreamSource, run_to_end
 from conftest import write_table
 from duck_compare import duck_rows, spark_rows
@@ -72,6 +73,41 @@ def test_order_export_new_then_followup_across_batches(spark, tmp_path):
     assert got == [(0, "new"), (2, "followup")]
 
 
+def _status_lines(out):
+    """All Status lines that a run of the export stream has delivered, over all batches."""
+    lines = []
+    for folder in glob.glob(f"{out}/feeds/batch_id=*/*Status.csv"):
+        for part in glob.glob(f"{folder}/part-*"):
+            lines += open(part, encoding="cp1251", newline="").read().split("\r\n")
+    return sorted(line for line in lines if line)
+
+
+def test_every_exported_change_has_one_status_line_for_any_split(spark, sf001, tmp_path):
+    delivered = []
+    for parts in (1, 4):
+        landing, out = str(tmp_path / f"landing{parts}"), str(tmp_path / f"out{parts}")
+        _split(f"{sf001}/order_changes.parquet", landing, "captured_at, modified_on, status_id", parts, "changes")
+        run_to_end(order_export.start_order_export(spark, StreamSource(landing, "*.parquet", 1), sf001, out, ONCE))
+        exported = order_export.exported_changes(spark, out).collect()
+        delivered.append(_status_lines(out))
+        assert delivered[-1] == sorted(f"{r.number};{r.status_code};{r.modified_on:%d.%m.%Y} {r.modified_on.hour}:{r.modified_on:%M:%S}"
+                                       for r in exported)
+    assert delivered[0] == delivered[1]
+
+
+def test_a_change_captured_again_is_not_sent_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "COMPACT_EVERY", 2)
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    write_table(spark, tables, "ref_codes", [(1, "order_status", "16"), (2, "order_status", "6")], "id bigint, kind string, code string")
+    schema = "order_id bigint, number string, status_id bigint, modified_on timestamp_ntz, captured_at timestamp_ntz"
+    handle = order_export._batch_handler(spark, tables, out, write_feed_files=False)
+    new, later = (7, "N", 1, datetime(2024, 1, 1), datetime(2024, 1, 1)), (7, "N", 2, datetime(2024, 1, 2), datetime(2024, 1, 2))
+    for batch_id, rows in enumerate([[new, later], [later], [new], [later, new], [later]]):
+        handle(spark.createDataFrame(rows, schema), batch_id)
+    handle(spark.createDataFrame([new, later], schema), 0)
+    assert sorted(r.selection for r in order_export.exported_changes(spark, out).collect()) == ["followup", "new"]
+
+
 def _split_landed(sf, landing, parts):
     _split(f"{sf}/landed_files.parquet", landing, "landed_at DESC, file_id", parts, "landed")
 
@@ -104,7 +140,7 @@ def test_catalog_and_buyer_streams_equal_batch_jobs(spark, sf001, tmp_path):
 
 def test_late_older_file_never_overwrites_and_replay_changes_nothing(spark, tmp_path):
     tables = str(tmp_path / "tables")
-    write_table(spark, tables, "crm_orders", [(1, "A")], "id bigint, number string")
+    write_table(spark, tables, "crm_orders", [(1, "A", None), (2, "B", None)], "id bigint, number string, upload_date timestamp_ntz")
     write_table(spark, tables, "order_lines", [(10, 1, 1)], "id bigint, order_id bigint, item_number int")
     schema = "file_id bigint, folder string, file_name string, landed_at timestamp_ntz, n_bytes bigint, content binary"
     newer = (2, "Products", "2024-01-05_00-00-00Products.csv", datetime(2024, 1, 5), 12, bytearray(b"A;1;New;S;2;2\n"))
@@ -118,6 +154,9 @@ def test_late_older_file_never_overwrites_and_replay_changes_nothing(spark, tmp_
     handle(spark.createDataFrame([older, undated], schema), 1)
     assert spark_rows(line_updates.current_line_values(spark, out)) == first
     assert [(r[1], r[5]) for r in first] == [("New", 2)]
+    for _ in range(2):
+        stamped = spark.read.parquet(line_updates.write_stamped_orders(spark, tables, out)).collect()
+        assert sorted(map(tuple, stamped)) == [(1, "A", datetime(2024, 1, 6)), (2, "B", None)]
     assert [r.file_id for r in spark.read.parquet(out + "/set_aside").collect()] == [3]
 
 
