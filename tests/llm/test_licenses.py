@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from crmflow.llm.licenses import KNOWN_TEXTS, canonical, document_licenses, license_scan
+from crmflow.llm.licenses import KNOWN_TEXTS, document_licenses, license_scan, unit_digests
 
 MIT = KNOWN_TEXTS[0][1]
 
@@ -22,8 +22,9 @@ def test_odd_rows(spark, make_docs):
 
 
 def test_known_texts_stay_apart(spark):
-    table = spark.createDataFrame(KNOWN_TEXTS, "license string, text string").select("license", canonical(F.col("text")).alias("form"))
-    assert table.groupBy("form").agg(F.count_distinct("license").alias("n")).filter("n > 1").count() == 0
+    table = spark.createDataFrame(KNOWN_TEXTS, "license string, text string")
+    table = table.select("license", unit_digests(F.col("text"))[0].alias("unit"))
+    assert table.groupBy("unit").agg(F.count_distinct("license").alias("n")).filter("n > 1").count() == 0
 
 
 def test_whole_table(spark):

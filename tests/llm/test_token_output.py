@@ -2,13 +2,15 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from crmflow.llm.texts import worker_local
 from crmflow.llm.token_codes import PackedIds, pack_ids
-from crmflow.llm.token_output import TOKENIZER_FILE, document_token_ids, token_id_digests
+from crmflow.llm.token_output import TOKENIZER_FILE, PieceEncoder, document_token_ids, token_id_digests
 
 
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300), max_size=1500), st.data())
@@ -22,6 +24,15 @@ def test_packed_ids_round_trip_and_random_access(ids, data):
         assert packed.read(i, j).tolist() == ids[i:j]
 
 
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.text(alphabet=" \n\t\r\x0b\x1c\x85\xa0\u3000ab'.é1", max_size=12), min_size=1, max_size=20))
+def test_pieces_encode_like_whole_texts(texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    encoder = worker_local("test_encoder", lambda: PieceEncoder(path))
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert got == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def expected(rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     tokenizer.encode_special_tokens = True
