@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,11 +18,15 @@ from crmflow.llm.token_codes import PackedIds, pack_ids
 from crmflow.session import new_run_folder, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: A piece is white space and the word after it.  A byte-level BPE never joins
-#: a word with the white space behind it, so pieces encode independently.
+#: A byte-level BPE never joins a word with the white space behind it, so a word and the white space before it
+#: encode independently of the rest.
 PIECES = re.compile(r"\s*\S+|\s+")
+#: Texts in which white space is next to white space, or last, are cut by PIECES; all others at each space and line end.
+SPACE = r"[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]"
+SPACED_OUT = rf"{SPACE}{SPACE}|{SPACE}\z"
+TEXTS = 1000
 SEGMENT_IDS = 1 << 20
-CACHED_PIECES = 600_000
+CACHED_PIECES = 700_000
 
 SEGMENT_SCHEMA = "part int, first_id long, n_ids long, doc_ids array<long>, doc_ends array<long>, codes binary"
 
@@ -28,8 +34,8 @@ SEGMENT_SCHEMA = "part int, first_id long, n_ids long, doc_ids array<long>, doc_
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces seen before.
 
-    The memory is emptied when it holds ``CACHED_PIECES`` pieces; that changes
-    the time taken, never the ids.
+    It forgets pieces that have not come up while ``CACHED_PIECES`` others were
+    new; that changes the time taken, never the ids.
     """
 
     def __init__(self, path: str):
@@ -38,19 +44,45 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        known = self.known
-        if len(known) > CACHED_PIECES:
-            known.clear()
-        pieces = [PIECES.findall(t) for t in texts]
-        new = list({p for own in pieces for p in own if p not in known})
+        self.older: dict[str, bytes] = {}
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as little-endian unsigned 32-bit integers."""
+        if len(self.known) > CACHED_PIECES:
+            self.known, self.older = {}, self.known
+        known, older, new = self.known, self.older, []
+        for piece in pieces:
+            if piece not in known:
+                if piece in older:
+                    known[piece] = older[piece]
+                else:
+                    new.append(piece)
         for at in range(0, len(new), 4096):
             some = new[at : at + 4096]
             for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, own)) for own in pieces]
+                known[piece] = array("I", found.ids).tobytes()
+        return [known[p] for p in pieces]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, in the same form; no text is null."""
+        parts = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        words = parts.values.dictionary_encode()
+        index, bounds = words.indices.to_numpy().astype(np.int64), parts.offsets.to_numpy()
+        names = words.dictionary.to_pylist()
+        # Every part but a text's first has lost the space before it, unless a line end stands there.
+        first = index[bounds[:-1]]
+        heads, place = np.unique(first, return_inverse=True)
+        index[bounds[:-1]] = len(names) + place
+        found = self.encode_pieces([n if n[:1] == "\n" else " " + n for n in names] + [names[i] for i in heads.tolist()])
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, taken = np.cumsum(sizes) - sizes, sizes[index]
+        ends = np.cumsum(taken)
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(starts[index] - ends + taken, taken) + np.arange(ends[-1])]
+        cuts = np.r_[0, ends][bounds].tolist()
+        out = [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+        for i in np.flatnonzero(pc.match_substring_regex(texts, SPACED_OUT).to_numpy(zero_copy_only=False)).tolist():
+            out[i] = b"".join(self.encode_pieces(PIECES.findall(texts[i].as_py())))
+        return out
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -85,10 +117,9 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
 
         pending = 0
         for batch in batches:
-            keys, texts = batch.column(0).to_pylist(), batch.column(1)
-            for at in range(0, len(keys), 256):
-                encoded = encoder.encode([t or "" for t in texts.slice(at, 256).to_pylist()])
-                for key, own in zip(keys[at : at + 256], encoded):
+            keys, texts = batch.column(0).to_pylist(), pc.fill_null(batch.column(1), "")
+            for at in range(0, len(keys), TEXTS):
+                for key, own in zip(keys[at : at + TEXTS], encoder.encode(texts.slice(at, TEXTS))):
                     ids.append(own + end)
                     lengths.append(len(own) // 4 + 1)
                     doc_ids.append(key)
