@@ -11,78 +11,32 @@ session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import inspect
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from crmflow.plans import buyers, catalog, export, history, imports, repair
+from crmflow.plans import buyers, catalog, export, history, identities, imports, repair
 from crmflow.streaming import buyers as buyer_stream
 from crmflow.streaming import catalog as catalog_stream
 from crmflow.streaming import line_updates, order_export
 
-JOBS = {
-    "orders_in_window": export.orders_in_window,
-    "due_orders": export.due_orders,
-    "order_status_feed": export.order_status_feed,
-    "order_products_feed": export.order_products_feed,
-    "order_headers_feed": export.order_headers_feed,
-    "order_discounts_feed": export.order_discounts_feed,
-    "render_feed_lines": export.render_feed_lines,
-    "stamp_first_export": export.stamp_first_export,
-    "export_orders": export.export_orders,
-    "feed_field_violations": export.feed_field_violations,
-    "export_catch_up": export.export_catch_up,
-    "latest_order_state": history.latest_order_state,
-    "order_parent_roots": history.order_parent_roots,
-    "dangling_references": history.dangling_references,
-    "repeated_line_items": history.repeated_line_items,
-    "file_manifest": imports.file_manifest,
-    "latest_line_file": imports.latest_line_file,
-    "latest_catalog_archive": imports.latest_catalog_archive,
-    "read_line_file": imports.read_line_file,
-    "landed_file_checks": imports.landed_file_checks,
-    "classify_line_updates": imports.classify_line_updates,
-    "line_file_class_counts": imports.line_file_class_counts,
-    "resolve_order_by_number": imports.resolve_order_by_number,
-    "stamp_upload_date": imports.stamp_upload_date,
-    "import_line_updates": imports.import_line_updates,
-    "apply_all_line_files": imports.apply_all_line_files,
-    "unzip_archives": catalog.unzip_archives,
-    "route_catalog_members": catalog.route_catalog_members,
-    "catalog_backfill": catalog.catalog_backfill,
-    "ingest_catalog": catalog.ingest_catalog,
-    "read_buyer_blobs": buyers.read_buyer_blobs,
-    "stage_buyers": buyers.stage_buyers,
-    "unknown_cities": buyers.unknown_cities,
-    "add_missing_cities": buyers.add_missing_cities,
-    "approx_distinct_buyers_per_city": buyers.approx_distinct_buyers_per_city,
-    "merge_buyers_into_contacts": buyers.merge_buyers_into_contacts,
-    "dedupe_products": repair.dedupe_products,
-    "duplicate_product_report": repair.duplicate_product_report,
-    "count_surplus_contacts": repair.count_surplus_contacts,
-    "dedupe_contacts": repair.dedupe_contacts,
-    "duplicate_contact_report": repair.duplicate_contact_report,
-    "backfill_contact_payments": repair.backfill_contact_payments,
-    "consolidate_pay_systems": repair.consolidate_pay_systems,
-    "count_alias_references": repair.count_alias_references,
-    "lock_package": repair.lock_package,
-    "stream_order_export": order_export.stream_order_export,
-    "stream_line_updates": line_updates.stream_line_updates,
-    "stream_catalog_archives": catalog_stream.stream_catalog_archives,
-    "stream_buyer_staging": buyer_stream.stream_buyer_staging,
-}
-# Jobs that take a run time; their option name.
-RUN_TIME_OPTION = {
-    "orders_in_window": "as_of", "due_orders": "as_of", "order_status_feed": "as_of",
-    "order_products_feed": "as_of", "order_headers_feed": "as_of", "order_discounts_feed": "as_of",
-    "render_feed_lines": "as_of", "stamp_first_export": "as_of", "export_orders": "as_of",
-    "stamp_upload_date": "run_ts", "import_line_updates": "run_ts",
-}
+MODULES = (export, history, identities, repair, imports, catalog, buyers, order_export, line_updates, catalog_stream, buyer_stream)
+
+
+def find_jobs() -> dict[str, Callable]:
+    """Every public function of the job modules that takes a session and a folder of tables."""
+    found = {name: f for module in MODULES for name, f in vars(module).items()
+             if inspect.isfunction(f) and f.__module__ == module.__name__ and not name.startswith(("_", "run_"))}
+    return {name: f for name, f in found.items() if list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]
+            and all(p.default is not p.empty for p in list(inspect.signature(f).parameters.values())[2:])}
 
 
 def main(argv: list[str] | None = None) -> None:
+    jobs = find_jobs()
     parser = argparse.ArgumentParser(prog="crmflow", description="Run one crmflow job over a folder of CRM tables.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("tables_dir", help="folder holding the <table>.parquet tables")
     parser.add_argument("--as-of", help="run time, ISO format (export jobs: as_of; import jobs: run_ts)")
     parser.add_argument("--package", help="package name for lock_package")
@@ -90,12 +44,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"crmflow-{args.job}").getOrCreate()
-    kwargs = {}
-    if args.as_of and args.job in RUN_TIME_OPTION:
-        kwargs[RUN_TIME_OPTION[args.job]] = datetime.fromisoformat(args.as_of)
-    if args.package and args.job == "lock_package":
-        kwargs["package_name"] = args.package
-    result = JOBS[args.job](spark, args.tables_dir, **kwargs)
+    options = {"as_of": args.as_of and datetime.fromisoformat(args.as_of), "package_name": args.package}
+    options["run_ts"] = options["as_of"]
+    known = inspect.signature(jobs[args.job]).parameters
+    result = jobs[args.job](spark, args.tables_dir, **{k: v for k, v in options.items() if v and k in known})
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from crmflow.__main__ import JOBS
+from crmflow.__main__ import find_jobs
+
+JOBS = find_jobs()
 
 # Jobs whose plans may run Python on the executors: they open ZIP archives or parse XML.
 PYTHON_JOBS = {
