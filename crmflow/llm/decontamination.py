@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crmflow.llm.texts import KEPT, named
+from crmflow.llm.texts import KEPT, named, words_of
 from crmflow.session import materialize, read_table
 
 WINDOW_WORDS = 13
@@ -25,19 +25,6 @@ SHINGLE_WORDS = 3
 #: Distinct benchmark windows matched, and held by each Python worker, at a time.
 BLOCK_WINDOWS = 200_000
 
-#: ASCII letters and digits, and every character beyond ASCII, make up words.
-WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
-                   for b in range(256))
-
-SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
-HIT_FIELDS = [T.StructField("n_words", T.LongType()), T.StructField("spans", SPANS),
-              T.StructField("item_ids", T.ArrayType(T.StringType()))]
-
-
-def words_of(text: str | None) -> list[bytes]:
-    """Lower-cased words of a text as UTF-8; only A-Z are lower-cased."""
-    return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
-
 
 def shingles_of(words: list[bytes], size: int) -> Iterator[tuple]:
     return zip(*(words[i:] for i in range(size)))

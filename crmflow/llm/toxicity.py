@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crmflow.llm.decontamination import words_of
 from crmflow.llm.labelled import id_fold, labelled_sample
-from crmflow.llm.texts import KEPT, map_texts
+from crmflow.llm.texts import KEPT, map_texts, words_of
 from crmflow.llm.window_network import WindowNetwork, sigmoid, trigram_buckets, window_places, windows_of
 from crmflow.session import read_table
 

@@ -7,7 +7,8 @@ import pytest
 import xxhash
 
 from crmflow.llm.gray_index import GrayIndex, smallest_linked
-from crmflow.llm.simhash import connected_components, document_components, near_links, one_per_component, simhash_components
+from crmflow.llm.simhash import document_components, near_links, one_per_component, simhash_components
+from crmflow.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
