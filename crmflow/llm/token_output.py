@@ -21,12 +21,16 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A byte-level BPE never joins a word with the white space behind it, so a word and the white space before it
 #: encode independently of the rest.
 PIECES = re.compile(r"\s*\S+|\s+")
-#: Texts in which white space is next to white space, or last, are cut by PIECES; all others at each space and line end.
+#: Texts in which white space is next to white space, or last, are cut by PIECES, as are those with the mark below; all
+#: others are cut at each space and line end.
 SPACE = r"[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]"
-SPACED_OUT = rf"{SPACE}{SPACE}|{SPACE}\z"
+SPACED_OUT = rf"{SPACE}{SPACE}|{SPACE}\z|\x02"
+#: A token also ends between a letter and punctuation other than an apostrophe; cutting there leaves fewer different
+#: pieces.  The mark says that no space stood at the cut.
+BEFORE_PUNCTUATION, MARKED = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])", "\\1 \x02\\2"
 TEXTS = 1000
 SEGMENT_IDS = 1 << 20
-CACHED_PIECES = 700_000
+CACHED_PIECES = 200_000
 
 SEGMENT_SCHEMA = "part int, first_id long, n_ids long, doc_ids array<long>, doc_ends array<long>, codes binary"
 
@@ -65,15 +69,17 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, in the same form; no text is null."""
-        parts = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        marked = pc.replace_substring_regex(texts, BEFORE_PUNCTUATION, MARKED)
+        parts = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
         words = parts.values.dictionary_encode()
         index, bounds = words.indices.to_numpy().astype(np.int64), parts.offsets.to_numpy()
         names = words.dictionary.to_pylist()
-        # Every part but a text's first has lost the space before it, unless a line end stands there.
+        # Every part but a text's first has lost the space before it, unless a line end or a mark stands there.
         first = index[bounds[:-1]]
         heads, place = np.unique(first, return_inverse=True)
         index[bounds[:-1]] = len(names) + place
-        found = self.encode_pieces([n if n[:1] == "\n" else " " + n for n in names] + [names[i] for i in heads.tolist()])
+        found = self.encode_pieces([n if n[:1] == "\n" else n[1:] if n[:1] == "\x02" else " " + n for n in names]
+                                   + [names[i] for i in heads.tolist()])
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         starts, taken = np.cumsum(sizes) - sizes, sizes[index]
         ends = np.cumsum(taken)

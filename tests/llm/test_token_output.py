@@ -25,7 +25,7 @@ def test_packed_ids_round_trip_and_random_access(ids, data):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.text(alphabet=" \n\t\r\x0b\x1c\x85\xa0\u3000ab'.é1", max_size=12), min_size=1, max_size=20))
+@given(st.lists(st.text(alphabet=" \n\t\r\x0b\x1c\x85\xa0\u3000ab'.é1s,#\x02", max_size=12), min_size=1, max_size=20))
 def test_pieces_encode_like_whole_texts(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     encoder = worker_local("test_encoder", lambda: PieceEncoder(path))
