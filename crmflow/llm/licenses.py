@@ -62,28 +62,42 @@ The above copyright notice and this permission notice shall be included in all c
 
 #: Lines that name an owner; they differ between copies of one licence.
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\b(?! holder| notice)|\(c\)|©|all rights reserved).*$"
-#: Spellings that mean the same, in the order in which they are replaced; punctuation is white space by then.
+COPYRIGHT_SIGNS = ("copyright", "(c)", "©", "all rights reserved")
+#: Spellings that mean the same, in the order in which they are replaced: a part that the text must have, pattern,
+#: replacement.  Punctuation is white space by then.
 EQUIVALENTS = [
-    (r"\blicence", "license"), (r"\bsub license", "sublicense"), (r"\bnon (?=commercial|infringement)", "non"), (r"\band or\b", "or"),
-    (r"\bcreative commons\b", "cc"), (r"\bcc attribution\b", "cc by"), (r"\bnoncommercial\b", "nc"), (r"\bshare ?alike\b", "sa"),
-    (r"\bno ?deriv(?:ative)?s\b", "nd"), (r"\bgnu ((?:lesser |affero )?)general public license\b", "gnu $1gpl"),
-    (r"^(?:this (?:work|software|document|file|program|project|code|text) is )?(?:licensed|released|distributed|published|available) "
-     r"under (?:the )?(?:terms of (?:the )?)?", "under "),
-    (r"\b(?:version |v)(?=\d)", ""), (r"(?<=\d) 0\b", ""), (r"(?<=^under cc [a-z ]{0,9}\d) (?:international )?license$", ""),
+    ("licence", r"\blicence", "license"), ("sub license", r"\bsub license", "sublicense"),
+    ("non ", r"\bnon (?=commercial|infringement)", "non"), ("and or", r"\band or\b", "or"),
+    ("creative commons", r"\bcreative commons\b", "cc"), ("cc attribution", r"\bcc attribution\b", "cc by"),
+    ("noncommercial", r"\bnoncommercial\b", "nc"), ("alike", r"\bshare ?alike\b", "sa"), ("deriv", r"\bno ?deriv(?:ative)?s\b", "nd"),
+    ("general public license", r"\bgnu ((?:lesser |affero )?)general public license\b", "gnu $1gpl"),
+    (" under ", r"^(?:this (?:work|software|document|file|program|project|code|text) is )?"
+     r"(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of (?:the )?)?", "under "),
+    ("version ", r"\bversion (?=\d)", ""), ("license v", r"\blicense v(?=\d)", "license "), ("gpl v", r"\bgpl v(?=\d)", "gpl "),
+    (" 0", r"(?<=\d) 0\b", ""), ("under cc", r"(?<=^under cc [a-z ]{0,9}\d) (?:international )?license$", ""),
 ]
 
 
-def canonical(text: Column) -> Column:
-    """A text without case, punctuation, copyright lines and differences in spelling."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
-    return reduce(lambda t, pair: F.regexp_replace(t, *pair), EQUIVALENTS, text)
+def replaced(text: Column, parts: tuple[str, ...], pattern: str, replacement: str) -> Column:
+    """``text`` with ``pattern`` replaced; the pattern is only tried on texts that have one of ``parts``."""
+    needed = reduce(Column.__or__, (text.contains(part) for part in parts))
+    return F.when(needed, F.regexp_replace(text, pattern, replacement)).otherwise(text)
 
 
-def digest(text: Column) -> Column:
-    """SHA-256 of the canonical form; null if nothing is left of the text."""
-    form = canonical(text)
-    return F.when(form != "", F.sha2(form.cast("binary"), 256))
+def unit_digests(text: Column) -> Column:
+    """Canonical digests of a whole text, first, and of each of its lines.
+
+    A digest is the SHA-256 of the text without case, punctuation, copyright
+    lines and differences in spelling; it is null if nothing is left.  Each
+    step runs inside ``transform``, which works out its input only once.
+    """
+    texts = F.transform(F.array(F.lower(text)), lambda t: replaced(t, COPYRIGHT_SIGNS, COPYRIGHT_LINE, ""))
+    lines = F.transform(texts, lambda t: F.split(F.regexp_replace(t, r"[^\p{L}\p{N}\n]+", " "), "\n"))
+    lines = F.transform(lines, lambda own: F.filter(F.transform(own, lambda line: F.trim(line)), lambda line: line != ""))
+    units = F.flatten(F.transform(lines, lambda own: F.concat(F.array(F.array_join(own, " ")), own)))
+    for part, pattern, replacement in EQUIVALENTS:
+        units = F.transform(units, lambda u: replaced(u, (part,), pattern, replacement))
+    return F.transform(units, lambda u: F.when(u != "", F.sha2(u.cast("binary"), 256)))
 
 
 def license_scan(docs: DataFrame, known: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -95,17 +109,16 @@ def license_scan(docs: DataFrame, known: list[tuple[str, str]] | None = None) ->
     Null texts and texts without a letter or digit have a null digest and match
     nothing.  Repeated rows each get a row.
     """
-    spark = docs.sparkSession
-    table = (spark.createDataFrame(known or KNOWN_TEXTS, "license string, text string")
-             .select(digest(F.col("text")).alias("unit"), "license").dropna().groupBy("unit").agg(F.min("license").alias("license")))
+    table = docs.sparkSession.createDataFrame(known or KNOWN_TEXTS, "license string, text string")
+    table = (table.select("license", F.get(unit_digests(F.col("text")), F.lit(0)).alias("unit")).dropna().groupBy("unit")
+             .agg(F.min("license").alias("license")))
     text = F.coalesce(named("text").cast("string"), F.lit(""))
-    rows = docs.select(named("doc_id").alias("doc_id"), text.alias("text"), digest(text).alias("digest"))
-    lines = F.concat(F.array(F.lit(None).cast("string")), F.split("text", "\n"))  # place 0 stands for the whole text
-    units = rows.select("doc_id", "digest", F.posexplode(lines).alias("place", "line"))
-    units = units.withColumn("unit", F.when(F.col("place") == 0, F.col("digest")).otherwise(digest(F.col("line"))))
-    found = (units.join(table, "unit", "left").groupBy("doc_id", "digest").agg(
-        F.count_if(F.col("place") == 0).alias("rows"), F.max(F.when(F.col("place") == 0, F.col("license"))).alias("text_license"),
-        F.array_sort(F.collect_set(F.when(F.col("place") > 0, F.col("license")))).alias("notices")))
+    rows = docs.select(named("doc_id").alias("doc_id"), F.xxhash64(text).alias("key"),
+                       F.posexplode(unit_digests(text)).alias("place", "unit"))
+    whole, license_ = F.col("place") == 0, F.col("license")
+    found = rows.join(table, "unit", "left").groupBy("doc_id", "key").agg(
+        F.count_if(whole).alias("rows"), F.max(F.when(whole, F.col("unit"))).alias("digest"),
+        F.max(F.when(whole, license_)).alias("text_license"), F.array_sort(F.collect_set(F.when(~whole, license_))).alias("notices"))
     return found.select("doc_id", "digest", "text_license", "notices", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).drop("col")
 
 
