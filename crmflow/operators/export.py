@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crmflow.functions.render import render_line
 from crmflow.operators.lookups import codes_of_kind, left_lookup
+from crmflow.session import materialize
 
 OFFSET = timedelta(hours=3)
 LOOKBACK = timedelta(minutes=5)
@@ -145,6 +146,7 @@ def order_discounts_feed(due: DataFrame, promo_discounts: DataFrame, products: D
     """One row per discount of a due order, with the product name when the product is known."""
     heads = due.select(F.col("id").alias("__order"), "number")
     disc = promo_discounts.join(heads, promo_discounts["order_id"] == heads["__order"], "inner").drop("__order")
+    disc = materialize(disc, "order_discounts_feed", "due")  # few rows, read twice by the lookup below
     disc = left_lookup(disc, "product_id", products.select("id", "name"), "id", {"product_name": "name"}, narrow=True)
     return disc.select(F.col("id").alias("discount_id"), *DISCOUNTS_FEED)
 

@@ -28,12 +28,14 @@ def read_buyer_blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bx.read_buyer_blobs(buyer_files(t("landed_files")))
 
 
-def _shredded(t: Tables) -> DataFrame:
-    return bx.shred_buyers(bx.read_buyer_blobs(buyer_files(t("landed_files"))))
+def _shredded(t: Tables, columns: list[str] = bx.STAGING_COLUMNS) -> DataFrame:
+    fields = [(tag, column) for tag, column in bx.BUYER_FIELDS if column in columns]
+    return bx.shred_buyers(bx.read_buyer_blobs(buyer_files(t("landed_files"))), fields)
 
 
-def staged_buyers(t: Tables) -> DataFrame:
-    return bx.staged_rows(_shredded(t))
+def staged_buyers(t: Tables, columns: list[str] = bx.STAGING_COLUMNS) -> DataFrame:
+    """Staged rows with the given columns only; no other element is read from the documents."""
+    return bx.staged_rows(_shredded(t, columns))
 
 
 def stage_buyers(spark: SparkSession, tables_dir: str, out_folder: str | None = None) -> DataFrame:
@@ -52,26 +54,26 @@ def stage_buyers(spark: SparkSession, tables_dir: str, out_folder: str | None =
 
 def unknown_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return by.unknown_cities(staged_buyers(t), t("ref_codes"))
+    return by.unknown_cities(staged_buyers(t, ["city"]), t("ref_codes"))
 
 
 def add_missing_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append minted city rows to a new ``ref_codes`` snapshot and return them."""
     t = Tables(spark, tables_dir)
     ref_codes = t("ref_codes")
-    minted = by.mint_city_rows(by.unknown_cities(staged_buyers(t), ref_codes), ref_codes)
-    if not by.city_id_clashes(minted, ref_codes).isEmpty():
-        raise RuntimeError("a minted city id already exists in ref_codes")
+    minted = by.mint_city_rows(by.unknown_cities(staged_buyers(t, ["city"]), ref_codes), ref_codes)
     folder = new_run_folder(spark, "add_missing_cities")
     write_snapshot(minted, f"{folder}/minted")
     minted = spark.read.parquet(f"{folder}/minted")
+    if not by.city_id_clashes(minted, ref_codes).isEmpty():
+        raise RuntimeError("a minted city id already exists in ref_codes")
     write_snapshot(ref_codes.unionByName(minted), f"{folder}/ref_codes")
     return minted
 
 
 def approx_distinct_buyers_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return by.approx_members_per_city(staged_buyers(t), t("ref_codes"))
+    return by.approx_members_per_city(staged_buyers(t, ["member_id_pl", "city"]), t("ref_codes"))
 
 
 def merge_buyers_into_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,7 +149,7 @@ def write_feeds(feeds: dict[str, DataFrame], out_folder: str, as_of: datetime, m
     """Write the feeds one after another, as the partner expects them, and return their paths."""
     paths = {}
     for name in FEEDS:
-        rows = feeds[name]
+        rows = materialize(feeds[name], "write_feeds", name)  # the range sort below first samples its input
         id_col, cols, sort = FEED_SPECS[name]
         # Range-sort by (number, item, id) first and render after: the ranges
         # split even a huge order over several parts while the part files,
