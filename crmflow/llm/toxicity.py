@@ -7,6 +7,7 @@ window.  All overlapping windows of every text are scored.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ THRESHOLD = 0.3
 FOLDS, HELD_OUT = 4, 2
 #: A word needs so many training documents for a vector of its own.
 WORD_DOCS = 3
-EPOCHS = 4
+#: The worst windows are chosen anew in each round; a round takes at least so many steps, however small the sample.
+ROUNDS, ROUND_STEPS = 4, 50
 BATCH = 128
 #: Words of text scored together in a task.
 CHUNK_WORDS = 200_000
@@ -111,13 +113,16 @@ def train(rows: list[tuple], counts: dict[int, int], seed: int = 1) -> ToxicityM
     worth = running[first[doc] + np.minimum(start + 64, lengths[doc])] - running[first[doc] + start]
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in network.weights.items()}
     step = 0
-    for epoch in range(EPOCHS):
-        if epoch:
+    for turn in range(ROUNDS):
+        if turn:
             worth = network.window_scores([docs[i] for i in own])[1]
         order = np.lexsort((worth, doc))
         worst = order[np.r_[doc[order][1:] != doc[order][:-1], True]]
         others = rng.permutation(np.flatnonzero(labels[own][doc] == 0))[: len(worst) // 2]  # more harmless windows
-        for some in np.array_split(chosen := rng.permutation(np.r_[worst, others]), max(1, len(chosen) // BATCH)):
+        chosen = np.r_[worst, others]
+        n_batches = max(1, len(chosen) // BATCH)
+        passes = [np.array_split(rng.permutation(chosen), n_batches) for _ in range(-(-ROUND_STEPS // n_batches))]
+        for some in chain.from_iterable(passes):
             places, present = window_places(start[some], first[doc[some]], lengths[doc[some]], len(index))
             used, places = np.unique(index[places], return_inverse=True)
             places = places.reshape(present.shape)
