@@ -91,6 +91,7 @@ def train(rows: list[tuple], counts: dict[int, int], seed: int = 1) -> ToxicityM
     documents, then the one that the network itself scores highest.
     """
     rng = np.random.default_rng(seed)
+    rows = rows + [(None, "", 0)] * (len(rows) // 25)  # texts without words are harmless
     docs, labels = [words_of(text) for _, text, _ in rows], np.array([label for *_, label in rows], dtype=float)
     share = np.array([counts.get(int(y), 1) for y in labels]) / np.array([max(1, (labels == y).sum()) for y in labels]) if rows else labels
     apart = np.arange(len(docs)) % 4 == 3  # for the calibration
