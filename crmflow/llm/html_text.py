@@ -101,7 +101,17 @@ MARKUP = re.compile(
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-z][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-NAME_PARTS = re.compile(r"[a-z]+")
+#: A name such as "has-sidebar" tells what stands beside or inside an element, not what the element is.
+NAME_PARTS = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*|([a-z]+)")
+#: Elements that are never wrapped around the page's text.  A form can be, and so can any element with one of EXTRA_NAMES.
+NEVER_AROUND_TEXT = EXTRA - {"form"}
+#: How surely an element is extra: by its name, where no article came before; by its name, after an article, as comments
+#: and related articles are; by what it is.  An article ends the first state, the main element the first two.
+NAMED, NAMED_AFTER_ARTICLE, CERTAIN = 1, 2, 3
+
+
+def name_parts(attributes: str) -> set[str]:
+    return {p for found in NAMES.findall(attributes) for p in NAME_PARTS.findall("".join(found).lower())}
 
 
 def is_extra(tag: str, attributes: str, in_article: bool) -> bool:
@@ -110,15 +120,15 @@ def is_extra(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
-    parts = {p for found in NAMES.findall(attributes) for p in NAME_PARTS.findall("".join(found).lower())}
+    parts = name_parts(attributes)
     return not parts.isdisjoint(EXTRA_NAMES) or not in_article and not parts.isdisjoint(HEADER_NAMES)
 
 
 def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
     """Blocks in page order: text, words, words in links, and ``article`` and ``extra`` as in ``FEATURES``."""
     blocks, pieces, open_ = [], [], []  # open_: tag, and the state before it
-    article = extra = link = False
-    at, seen_article = 0, False
+    article = link = False
+    at, extra, seen_article, after_article = 0, 0, False, False
 
     def close():
         text = " ".join("".join(p for p, _ in pieces).split())
@@ -145,15 +155,19 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
         if not found["end"]:
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option", "html", "head", "body"):
                 continue  # often left open; they say nothing about what they hold
-            starts_extra = not extra and is_extra(tag, found["attributes"], article)
+            level = CERTAIN if tag in NEVER_AROUND_TEXT else NAMED_AFTER_ARTICLE if after_article else NAMED
+            starts_extra = level > extra and is_extra(tag, found["attributes"], article)
+            open_.append((tag, article, extra))
             if tag == "span" and not starts_extra:
-                open_.append((tag, article, extra))
                 continue
-            open_.append((tag, article, extra))
             if starts_extra:
                 close()
-            article, extra = article or tag in ("article", "main"), extra or starts_extra
-            seen_article |= article
+                extra = level
+            elif tag == "main" and extra < CERTAIN or tag == "article" and extra == NAMED and "comment" not in name_parts(found["attributes"]):
+                extra = 0  # what seemed extra is wrapped around the text
+            article = article or tag in ("article", "main")
+            seen_article |= article and not extra
+            after_article |= tag == "article" and not extra
         elif any(o[0] == tag for o in open_):
             while open_:
                 name, before, was_extra = open_.pop()
@@ -165,7 +179,7 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
     if at < len(html):
         pieces.append((unescape(html[at:]), link))
     close()
-    return [(text, n, linked, 1 if a else -1 if seen_article else 0, int(e)) for text, n, linked, a, e in blocks]
+    return [(text, n, linked, 1 if a else -1 if seen_article else 0, int(e > 0)) for text, n, linked, a, e in blocks]
 
 
 def features_of(blocks: list[tuple[str, int, int, int, int]]) -> np.ndarray:

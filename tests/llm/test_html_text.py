@@ -45,6 +45,30 @@ def test_page_without_an_article_element():
     assert main_text(page, TREE).split("\n") == ["A heading of some kind", LONG.strip(), LONG.strip()]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div id="page" class="has-sidebar"', 'div class="comments-open"',
+                                     'section class="navigation related"', 'form id="login"'])
+@pytest.mark.parametrize("holder", ["main", "article"])
+def test_wrappers_named_after_their_surroundings(wrapper, holder):
+    tag = wrapper.split()[0]
+    page = (f'<{wrapper}><div class="menu">Menu</div><{holder}><h1>Title</h1><p>Some text.</p></{holder}><div class="sidebar">Beside</div>'
+            f'<{holder}><p>More text.</p></{holder}></{tag}><div>After</div>')
+    assert main_text(page, TREE) == "Title\nSome text.\nMore text."
+    assert main_text(f"<aside>{page}</aside>", TREE) == ""
+
+
+def test_wrappers_inside_the_main_element():
+    page = '<main><div class="content-sidebar"><article><p>Text.</p></article><div class="sidebar">Beside</div></div></main>'
+    assert main_text(page, TREE) == "Text."
+    assert main_text(f'<div class="has-sidebar"><p>{LONG}</p></div>', TREE) == LONG.strip()
+
+
+def test_comments_and_related_articles_stay_out():
+    comments = '<div id="comments"><article class="comment">I liked it.</article></div>'
+    related = '<div class="related-posts"><article><h2>Another story</h2></article></div>'
+    assert main_text(f"<article><p>Text.</p></article>{comments}{related}", TREE) == "Text."
+    assert main_text(f"<div><p>{LONG}</p></div>{comments}", TREE) == LONG.strip()
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<", "<p", "<!--", "<script>x", '<a href="', "<nav>x</nav>", "</div></p>", "<>" * 5])
 def test_pages_without_text(html):
     assert main_text(html, TREE).replace("<>", "") == "" or html == "<"
