@@ -65,10 +65,19 @@ LABELLED_BLOCKS = """
  3 1.0   0 0.0   4 1.0  0 0  0
 12 0.9   3 1.0  40 0.0  0 0  0
 25 0.8  30 0.0   5 1.0  0 0  0
- 4 0.0   2 1.0   3 1.0  0 0  0
- 5 0.0   3 1.0   2 0.5  0 0  0
- 6 0.0   4 0.0   0 0.0  0 0  0
- 3 0.0   0 0.0   2 1.0  0 0  0
+ 1 1.0  60 0.0   0 0.0  0 0  0
+40 1.0   9 0.0   7 0.0  0 0  0
+ 8 0.7   6 0.0  11 0.0  0 0  0
+ 4 0.0   2 1.0   3 1.0  0 0  1
+ 5 0.0   3 1.0   2 0.5  0 0  1
+ 6 0.0   4 0.0   0 0.0  0 0  1
+ 3 0.0   0 0.0   2 1.0  0 0  1
+ 8 0.0   9 0.0   7 0.0  0 0  1
+ 2 0.0   3 0.0   2 0.0  0 0  1
+ 1 0.0   1 0.0   1 0.0  0 0  1
+ 4 0.3   5 0.0   6 0.2  0 0  1
+ 5 0.4  12 0.0   0 0.0  0 0  1
+ 3 0.0  40 0.0   3 1.0  0 0  1
  7 0.0   2 1.0  70 0.0  0 0  1
  5 0.0  45 0.0  65 0.0  0 0  1
  2 0.0  60 0.0  30 0.0  0 0  1
@@ -95,6 +104,12 @@ EXTRA_NAMES = frozenset("ad ads adv advert adverts advertisement advertising ban
                         "pagination popup promo promoted related replies search share sharing sidebar signup social sponsor sponsored "
                         "subscribe toolbar widget".split())
 HEADER_NAMES = frozenset(("header", "masthead"))
+#: Characters of scripts that put no space between words; each counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORDS = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
+#: A line that names the page's owner belongs to the footer, whatever holds it; "(c)" after "(b)" is a list item.
+OWNER_LINE = re.compile(r"(?:©|\(c\)|copyright (?:©|\(c\)|\d{4}\b))", re.IGNORECASE)
+OWNER_LINE_WORDS = 30
 HIDDEN = "script|style|title|textarea|template|noscript|svg|math|iframe|object|canvas|audio|video"
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*(?:(?<=/)>|>.*?(?:</(?P=hidden)\s*>|\Z))"
@@ -124,6 +139,10 @@ def is_extra(tag: str, attributes: str, in_article: bool) -> bool:
     return not parts.isdisjoint(EXTRA_NAMES) or not in_article and not parts.isdisjoint(HEADER_NAMES)
 
 
+def count_words(text: str) -> int:
+    return len(text.split()) if text.isascii() else len(WORDS.findall(text))
+
+
 def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
     """Blocks in page order: text, words, words in links, and ``article`` and ``extra`` as in ``FEATURES``."""
     blocks, pieces, open_ = [], [], []  # open_: tag, and the state before it
@@ -133,8 +152,11 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
     def close():
         text = " ".join("".join(p for p, _ in pieces).split())
         if text:
-            linked = len("".join(p if in_link else " " for p, in_link in pieces).split())
-            blocks.append((text, text.count(" ") + 1, linked, article, extra))
+            linked = count_words("".join(p if in_link else " " for p, in_link in pieces))
+            n = count_words(text)
+            owner = (not article and n <= OWNER_LINE_WORDS and OWNER_LINE.match(text)
+                     and not (blocks and blocks[-1][0].lower().startswith("(b)")))
+            blocks.append((text, n, linked, article, CERTAIN if owner else extra))
         pieces.clear()
 
     for found in MARKUP.finditer(html):

@@ -23,6 +23,14 @@ def test_the_holding_element_decides_where_there_is_an_article():
     assert not judge(TREE, x).any()
 
 
+def test_link_density_decides_where_there_is_no_article():
+    rng = np.random.default_rng(0)
+    x = np.column_stack([c for _ in range(3) for c in (rng.integers(1, 120, 4000), rng.random(4000))] + [np.zeros(4000), np.zeros(4000)])
+    assert judge(TREE, x[x[:, 1] < 0.4]).all() and not judge(TREE, x[x[:, 1] > 0.7]).any()
+    x[:, 7] = 1
+    assert not judge(TREE, x).any()
+
+
 ARTICLE = """<!DOCTYPE html><html><head><title>No</title><script>var a="</p>";</script><style>p{}</style></head><body class="has-sidebar">
 <header>Site name</header><nav><ul><li><a href="/a">A</a><li><a href="/b">B</a></ul></nav><!-- <p>hidden</p> -->
 <div class='cookie-notice'>We use cookies for everything you do here.</div>
@@ -45,6 +53,19 @@ def test_page_without_an_article_element():
     assert main_text(page, TREE).split("\n") == ["A heading of some kind", LONG.strip(), LONG.strip()]
 
 
+def test_short_blocks_without_an_article_element():
+    blocks = ["Short one.", "Another short one.", "milk", "eggs", "(a) first", "(b) second", "(c) third", LONG.strip(), "The end."]
+    page = "<nav>Menu</nav>" + "".join(f"<p>{b}</p>" for b in blocks) + '<p><a href="/">Home</a></p><footer>Us</footer>'
+    assert main_text(page, TREE).split("\n") == blocks
+
+
+def test_scripts_without_spaces():
+    blocks = ["今日は天気がいいので、公園まで散歩に行きました。", "这是一个很短的段落。", "ไปเดินเล่นที่สวน"]
+    linked = '<p>詳しい説明は<a href="/x">こちら</a>のページにありますので、ぜひご覧ください。</p>'
+    page = "".join(f"<p>{b}</p>" for b in blocks) + linked + '<p><a href="/">一覧へ戻る</a></p>'
+    assert main_text(page, TREE).split("\n") == [*blocks, "詳しい説明はこちらのページにありますので、ぜひご覧ください。"]
+
+
 @pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div id="page" class="has-sidebar"', 'div class="comments-open"',
                                      'section class="navigation related"', 'form id="login"'])
 @pytest.mark.parametrize("holder", ["main", "article"])
