@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmflow.llm.license_digests import KNOWN_DIGESTS
 from crmflow.llm.texts import named
 from crmflow.session import read_table
 
@@ -36,6 +38,25 @@ COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
 BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED
 AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any
+damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute
+it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use this
+software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+3. This notice may not be removed or altered from any source distribution."""
+HEADER_APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License."""
+TERMS_APACHE = """You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions
+and limitations under the License."""
+
+
+def unnumbered(text: str) -> str:
+    """The text with its list items marked by bullets, or not at all, instead of numbers."""
+    return re.sub(r"(?m)^\d\. ", "", text)
+
 
 #: Known licences by SPDX identifier: whole texts, and the one-line notices that stand for them.
 KNOWN_TEXTS = [
@@ -45,8 +66,13 @@ The above copyright notice and this permission notice shall be included in all c
     ("MIT-0", f"{GRANT_MIT}. {AS_IS_MIT}"),
     ("ISC", f"{GRANT_ISC}, provided that the above copyright notice and this permission notice appear in all copies. {AS_IS_ISC}"),
     ("0BSD", f"{GRANT_ISC}. {AS_IS_ISC}"),
-    ("BSD-2-Clause", f"{GRANT_BSD}\n{AS_IS_BSD}"),
-    ("BSD-3-Clause", f"{GRANT_BSD}\n{NAMES_BSD}\n{AS_IS_BSD}"),
+    *((name, form(text.replace("HOLDER OR", f"{owner} OR"))) for form in (str, unnumbered) for owner in ("HOLDER", "OWNER")
+      for name, text in (("BSD-2-Clause", f"{GRANT_BSD}\n{AS_IS_BSD}"), ("BSD-3-Clause", f"{GRANT_BSD}\n{NAMES_BSD}\n{AS_IS_BSD}"))),
+    ("Zlib", ZLIB), ("Zlib", unnumbered(ZLIB)),
+    ("Apache-2.0", HEADER_APACHE), ("Apache-2.0", f"{HEADER_APACHE} {TERMS_APACHE}"),
+    ("Apache-2.0", f"{HEADER_APACHE} {TERMS_APACHE}".replace("http:", "https:")),
+    ("Apache-2.0", HEADER_APACHE.partition(" you may")[0]),
+    ("Apache-2.0", "The ASF licenses this file to You under the Apache License, Version 2.0"),
     ("MIT", "Licensed under the MIT License"), ("ISC", "Licensed under the ISC License"), ("Zlib", "Licensed under the zlib License"),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"), ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"), ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0"),
@@ -74,7 +100,10 @@ EQUIVALENTS = [
     (" under ", r"^(?:this (?:work|software|document|file|program|project|code|text) is )?"
      r"(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of (?:the )?)?", "under "),
     ("version ", r"\bversion (?=\d)", ""), ("license v", r"\blicense v(?=\d)", "license "), ("gpl v", r"\bgpl v(?=\d)", "gpl "),
-    (" 0", r"(?<=\d) 0\b", ""), ("under cc", r"(?<=^under cc [a-z ]{0,9}\d) (?:international )?license$", ""),
+    (" 0", r"(?<=\d) 0\b", ""),
+    ("license ", r"^(?:(?:the|mit|expat|x11|isc|zlib|0?bsd|new|old|modified|revised|simplified|zero|no|attribution|[023]|two|three|clause|"
+     r"license) ){1,9}(?=permission (?:is hereby granted|to use)|redistribution and use|this software is provided as is)", ""),
+    ("under cc", r"(?<=^under cc [a-z ]{0,9}\d) (?:international )?license$", ""),
 ]
 
 
@@ -110,8 +139,11 @@ def license_scan(docs: DataFrame, known: list[tuple[str, str]] | None = None) ->
     nothing.  Repeated rows each get a row.
     """
     table = docs.sparkSession.createDataFrame(known or KNOWN_TEXTS, "license string, text string")
-    table = (table.select("license", F.get(unit_digests(F.col("text")), F.lit(0)).alias("unit")).dropna().groupBy("unit")
-             .agg(F.min("license").alias("license")))
+    table = table.select("license", F.get(unit_digests(F.col("text")), F.lit(0)).alias("unit")).dropna()
+    if known is None:
+        digests = [(name, digest) for name, found in KNOWN_DIGESTS.items() for digest in found.split()]
+        table = table.union(docs.sparkSession.createDataFrame(digests, "license string, unit string"))
+    table = table.groupBy("unit").agg(F.min("license").alias("license"))
     text = F.coalesce(named("text").cast("string"), F.lit(""))
     rows = docs.select(named("doc_id").alias("doc_id"), F.xxhash64(text).alias("key"),
                        F.posexplode(unit_digests(text)).alias("place", "unit"))

@@ -1,8 +1,9 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from crmflow.llm.licenses import KNOWN_TEXTS, document_licenses, license_scan, unit_digests
+from crmflow.llm.licenses import AS_IS_BSD, AS_IS_ISC, GRANT_BSD, GRANT_ISC, KNOWN_TEXTS, NAMES_BSD, ZLIB, document_licenses, license_scan, unit_digests
 
 MIT = KNOWN_TEXTS[0][1]
 
@@ -21,6 +22,35 @@ def test_odd_rows(spark, make_docs):
     assert license_scan(docs.limit(0)).collect() == []
 
 
+def test_licence_files_with_their_titles(spark, make_docs):
+    owner = "Copyright (c) 2020 Made-up Person"
+    isc = f"{GRANT_ISC}, provided that the above copyright notice and this permission notice appear in all copies.\n\n{AS_IS_ISC}"
+    bsd = f"{GRANT_BSD}\n\n{NAMES_BSD}\n\n{AS_IS_BSD}"
+    files = [("MIT", f"MIT License\n\n{owner}\n\n{MIT}"), ("MIT", f"The MIT License (MIT)\n\n{owner}\n\n{MIT}"),
+             ("ISC", f"ISC License\n\n{owner}\n\n{isc}"), ("BSD-3-Clause", f"BSD 3-Clause License\n\n{owner}\nAll rights reserved.\n\n{bsd}"),
+             ("BSD-3-Clause", f"{owner}\n\n" + bsd.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")),
+             ("Zlib", f"zlib License\n\n{owner}\n\n{ZLIB}"), (None, "MIT License"), (None, f"MIT License\n\n{MIT}\n\nBut not for you.")]
+    found = license_scan(make_docs([(i, text) for i, (_, text) in enumerate(files)])).collect()
+    assert {r.doc_id: r.text_license for r in found} == {i: name for i, (name, _) in enumerate(files)}
+    header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance.\nimport os'
+    assert [r.notices for r in license_scan(make_docs([(1, header)])).collect()] == [["Apache-2.0"]]
+
+
+PUBLISHED = "/usr/share/common-licenses"
+
+
+@pytest.mark.skipif(not os.path.isdir(PUBLISHED), reason="needs the licence texts of a Debian system")
+def test_long_licences_as_published(spark, make_docs):
+    files = {"Apache-2.0": "Apache-2.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only",
+             "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only"}
+    texts = []
+    for name in files:
+        with open(f"{PUBLISHED}/{name}", encoding="utf-8") as file:
+            texts.append(file.read())
+    found = license_scan(make_docs(list(enumerate(texts)))).collect()
+    assert [r.text_license for r in sorted(found, key=lambda r: r.doc_id)] == list(files.values())
+
+
 def test_known_texts_stay_apart(spark):
     table = spark.createDataFrame(KNOWN_TEXTS, "license string, text string")
     table = table.select("license", unit_digests(F.col("text"))[0].alias("unit"))
