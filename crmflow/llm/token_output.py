@@ -46,7 +46,10 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+        # A text that has the name of an added token, such as <|endoftext|>, is encoded whole: the name has an id of its own.
+        names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(names) or r"(?!)")
+        self.uncut = "|".join([SPACED_OUT, *names])
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -86,8 +89,12 @@ class PieceEncoder:
         ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(starts[index] - ends + taken, taken) + np.arange(ends[-1])]
         cuts = np.r_[0, ends][bounds].tolist()
         out = [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-        for i in np.flatnonzero(pc.match_substring_regex(texts, SPACED_OUT).to_numpy(zero_copy_only=False)).tolist():
-            out[i] = b"".join(self.encode_pieces(PIECES.findall(texts[i].as_py())))
+        for i in np.flatnonzero(pc.match_substring_regex(texts, self.uncut).to_numpy(zero_copy_only=False)).tolist():
+            text = texts[i].as_py()
+            if self.added.search(text):
+                out[i] = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            else:
+                out[i] = b"".join(self.encode_pieces(PIECES.findall(text)))
         return out
 
 

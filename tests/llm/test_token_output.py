@@ -33,9 +33,16 @@ def test_pieces_encode_like_whole_texts(texts):
     assert got == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("text", ["a <|endoftext|> b", "<|endoftext|>", "end.<|endoftext|>\n\n Next  one ", "x<|endoftext|><|endoftext|>y", "<|endof text|>"])
+def test_names_of_added_tokens_have_their_own_ids(text):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert [np.frombuffer(x, "<u4").tolist() for x in PieceEncoder(path).encode(pa.array(["plain text", text]))][1] == ids
+    assert (50256 in ids) == ("<|endoftext|>" in text)
+
+
 def expected(rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     out, start = [], 0
     for doc_id, text in sorted(rows, key=lambda r: (r[0], r[1] or "")):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
@@ -46,7 +53,7 @@ def expected(rows):
 
 def test_digests_match_direct_encoding(spark, make_docs):
     rows = [(5, "Hello  world,\n\n it's\tfine"), (1, None), (9, ""), (3, "   x y \n"), (-4, "naïve 東京 😀 ...###"),
-            (7, "a" * 3000 + " b" * 5000), (8, "Hello  world"), (8, "Hello  world"), (10, "<|endoftext|> they'll")]
+            (7, "a" * 3000 + " b" * 5000), (8, "Hello  world"), (8, "Hello  world"), (10, "<|endoftext|> they'll"), (11, "a <|endoftext|> b")]
     got = sorted(map(tuple, token_id_digests(spark, make_docs(rows)).collect()), key=lambda r: r[1])
     assert got == expected(rows)
 
