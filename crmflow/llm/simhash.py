@@ -50,13 +50,12 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * total > n, bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long, for every row."""
+def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, keep: list[str] | None = None) -> DataFrame:
+    """``kept`` (the columns ``keep``) and ``bits``, the fingerprint as a signed long, for every row."""
     def make():
         return lambda texts: [np.array([fingerprint(t, shingle) for t in texts.to_pylist()], dtype=np.uint64).view(np.int64)]
 
-    found = map_texts(docs, make, [T.StructField("bits", T.LongType())])
-    return found.select(F.col(f"{KEPT}.doc_id").alias("doc_id"), "bits")
+    return map_texts(docs, make, [T.StructField("bits", T.LongType())], keep or ["doc_id"])
 
 
 def gray_rank(bits):
@@ -145,6 +144,23 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, group_rows: int = GR
     return ordered.select("mask", "shared", "bits").mapInArrow(link, "a long, b long").distinct()
 
 
+def fingerprint_groups(docs: DataFrame, shingle: int, max_bits: int, group_rows: int = GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``bits`` of every row, and for all distinct ``bits`` their ``root`` and ``component_id``.
+
+    Each component has a ``root`` of its own; two can share a ``component_id``
+    if rows with different texts repeat a ``doc_id``.
+    """
+    prints = materialize(with_fingerprints(docs, shingle).select(F.col(f"{KEPT}.doc_id").alias("doc_id"), "bits"), "simhash", "prints")
+    owners = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("first_doc")), "simhash", "owners")
+    roots = connected_components(near_links(owners.select("bits"), max_bits, group_rows))
+    rooted = owners.join(roots, owners.bits == roots.a, "left").select("bits", "first_doc", F.coalesce("b", "bits").alias("root"))
+    rooted = materialize(rooted, "simhash", "rooted")
+    linked = roots.select(F.explode(F.array("a", "b")).alias("bits")).distinct()
+    least = materialize(rooted.join(linked, "bits", "left_semi").groupBy("root").agg(F.min("first_doc").alias("least")), "simhash", "least")
+    groups = rooted.join(least, "root", "left").select("bits", "root", F.coalesce("least", "first_doc").alias("component_id"))
+    return prints, materialize(groups, "simhash", "groups")
+
+
 def simhash_components(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                        group_rows: int = GROUP_ROWS) -> DataFrame:
     """Group documents whose fingerprints are linked by at most ``max_bits`` differing bits.
@@ -156,34 +172,27 @@ def simhash_components(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits:
     fingerprint.  A null ``doc_id`` never becomes a ``component_id`` unless the
     whole group has no other.
     """
-    prints = materialize(with_fingerprints(docs, shingle), "simhash", "prints")
-    owners = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("first_doc")), "simhash", "owners")
-    roots = connected_components(near_links(owners.select("bits"), max_bits, group_rows))
-    rooted = owners.join(roots, owners.bits == roots.a, "left").select("bits", "first_doc", F.coalesce("b", "bits").alias("root"))
-    rooted = materialize(rooted, "simhash", "rooted")
-    linked = roots.select(F.explode(F.array("a", "b")).alias("bits")).distinct()
-    least = materialize(rooted.join(linked, "bits", "left_semi").groupBy("root").agg(F.min("first_doc").alias("least")), "simhash", "least")
-    named_groups = materialize(rooted.join(least, "root", "left").select("bits", F.coalesce("least", "first_doc").alias("component_id")),
-                               "simhash", "groups")
-    return prints.join(named_groups, "bits").select("doc_id", "bits", "component_id")
+    prints, groups = fingerprint_groups(docs, shingle, max_bits, group_rows)
+    return prints.join(groups, "bits").select("doc_id", "bits", "component_id")
 
 
 def one_per_component(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep one row of each group of near-duplicates, with all columns of ``docs``.
 
-    It is the row whose ``doc_id`` is the smallest of its group.  Where rows
-    repeat that id, the one with the smallest hash stays.  Rows with a null
+    It is the row whose ``doc_id`` is the smallest of its group.  Where rows of
+    the group repeat that id, the one with the smallest hash stays.  Rows that
+    share a ``doc_id`` but not a group are judged apart.  Rows with a null
     ``doc_id`` stay.
     """
-    found = simhash_components(docs, shingle, max_bits)
-    found = materialize(found.filter("doc_id is not null").groupBy("doc_id").agg(
-        F.min(F.col("component_id") == F.col("doc_id")).alias("first"), (F.count("*") > 1).alias("repeated")), "simhash", "verdicts")
+    prints, groups = fingerprint_groups(docs, shingle, max_bits)
+    found = materialize(prints.filter("doc_id is not null").join(groups, "bits").groupBy("doc_id").agg(
+        F.max(F.col("component_id") == F.col("doc_id")).alias("first"), (F.count("*") > 1).alias("repeated")), "simhash", "verdicts")
     dropped = found.filter(~F.col("first") | F.col("repeated")).select(F.col("doc_id").alias("dropped_id"))
     again = found.filter(F.col("first") & F.col("repeated")).select(F.col("doc_id").alias("again_id"))
     single = docs.join(dropped, named("doc_id") == F.col("dropped_id"), "left_anti")
-    row = F.struct(*[named(c) for c in docs.columns])
-    repeated = (docs.join(again, named("doc_id") == F.col("again_id"), "left_semi")
-                .groupBy(named("doc_id").alias("again_id")).agg(F.min_by(row, F.xxhash64(row)).alias("row")).select("row.*"))
+    repeated = with_fingerprints(docs.join(again, named("doc_id") == F.col("again_id"), "left_semi"), shingle, docs.columns)
+    repeated = (repeated.join(groups, "bits").filter(F.col(f"{KEPT}.doc_id") == F.col("component_id"))
+                .groupBy("root").agg(F.min_by(KEPT, F.xxhash64(KEPT)).alias("row")).select("row.*"))
     return single.unionByName(repeated)
 
 

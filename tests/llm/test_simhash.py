@@ -98,6 +98,13 @@ def test_one_row_of_each_group_stays(spark, make_docs):
     assert [r.doc_id for r in one_per_component(again).collect()] == [5]
 
 
+def test_rows_that_share_an_id_but_not_a_text_are_judged_apart(spark, make_docs):
+    other, third = (" ".join(f"{c}{i}" for i in range(400)) for c in "xy")
+    docs = make_docs([(1, BASE), (5, BASE), (5, other), (5, third), (5, third), (7, other), (8, third), (None, BASE)])
+    kept = sorted(((r.doc_id or 0, r.text) for r in one_per_component(docs).collect()))
+    assert kept == sorted([(0, BASE), (1, BASE), (5, other), (5, third)])
+
+
 def test_empty_table(spark, make_docs):
     assert simhash_components(make_docs([]).limit(0)).collect() == []
 
