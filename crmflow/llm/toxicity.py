@@ -6,6 +6,7 @@ window.  All overlapping windows of every text are scored.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from itertools import chain
 
@@ -31,6 +32,20 @@ ROUNDS, ROUND_STEPS = 4, 50
 BATCH = 128
 #: Words of text scored together in a task.
 CHUNK_WORDS = 200_000
+#: Text without spaces: in scripts that have none between words (their punctuation included), and any other long run
+#: of characters beyond ASCII.
+UNSPACED_RUN = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff00-\uffef"
+                          "\U00020000-\U0003ffff]{3,}|[^\x00-\x7f]{33,}")
+
+
+def pieces_of(text: str | None) -> list[bytes]:
+    """Words of a text; text without spaces gives all its pairs of neighbouring characters instead.
+
+    As one word, such a text would be a single mean of its characters, in which an insult vanishes.
+    """
+    if text and not text.isascii():
+        text = UNSPACED_RUN.sub(lambda run: f" {' '.join(map(''.join, zip(run[0], run[0][1:])))} ", text)
+    return words_of(text)
 
 
 class ToxicityModel:
@@ -49,7 +64,7 @@ class ToxicityModel:
     def score(self, texts: list[str | None]) -> np.ndarray:
         out, held, size = [], [], 0
         for text in texts:
-            held.append(words_of(text))
+            held.append(pieces_of(text))
             size += len(held[-1])
             if size >= CHUNK_WORDS:
                 out.append(sigmoid(self.features(held) @ self.calibration))
@@ -92,7 +107,7 @@ def train(rows: list[tuple], counts: dict[int, int], seed: int = 1) -> ToxicityM
     """
     rng = np.random.default_rng(seed)
     rows = rows + [(None, "", 0)] * (len(rows) // 25)  # texts without words are harmless
-    docs, labels = [words_of(text) for _, text, _ in rows], np.array([label for *_, label in rows], dtype=float)
+    docs, labels = [pieces_of(text) for _, text, _ in rows], np.array([label for *_, label in rows], dtype=float)
     share = np.array([counts.get(int(y), 1) for y in labels]) / np.array([max(1, (labels == y).sum()) for y in labels]) if rows else labels
     apart = np.arange(len(docs)) % 4 == 3  # for the calibration
     own = np.flatnonzero(~apart)

@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from crmflow.llm.toxicity import document_toxicity, harmless_documents, train, words_of
+from crmflow.llm.toxicity import document_toxicity, harmless_documents, pieces_of, train, words_of
 from crmflow.llm.window_network import WindowNetwork, sigmoid, trigram_buckets, window_places, windows_of
 
 
@@ -66,6 +66,25 @@ def test_one_bad_word_marks_a_long_text():
     assert ((odd >= 0) & (odd <= 1)).all() and odd[0] == odd[1] == odd[2] < 0.3
 
 
+def test_one_bad_word_marks_a_long_text_without_spaces():
+    rng = random.Random(6)
+    words = ["".join(chr(0x4E00 + rng.randrange(300)) for _ in range(rng.choice([1, 2, 2, 3]))) for _ in range(61)]
+    rows = []  # made-up words written without spaces; every third text has one of two markers that stand for insults
+    for i in range(900):
+        text = rng.choices(words, k=rng.choice([5, 40, 300]))
+        if i % 3 == 0:
+            text[rng.randrange(len(text))] = rng.choice(["\u9f8d\u9f9c", "\u9f98\u9f96"])
+        rows.append((i, "".join(text), int(i % 3 == 0)))
+    scores = train(rows[:800], {0: 533, 1: 266}).score([r[1] for r in rows[800:]])
+    assert ((scores >= 0.3) == np.array([r[2] for r in rows[800:]], dtype=bool)).mean() > 0.95
+
+
+def test_pieces_of_text_without_spaces():
+    assert [p.decode() for p in pieces_of("One 今日は、 été")] == ["one", "今日", "日は", "は、", "été"]
+    assert pieces_of("Достопримечательность naïve") == words_of("Достопримечательность naïve")
+    assert len(pieces_of("ж" * 5000)) == 4999 and pieces_of(None) == []
+
+
 def test_harmless_rows_keep_all_columns(spark, make_docs):
     rows = made_up_rows(300)
     docs = make_docs([*((i, t) for i, t, _ in rows), (900, None), (1, rows[1][1])]).selectExpr("*", "1 as score", "2 as label", "3 as kept")
