@@ -41,7 +41,3 @@ def odd_dir():
 def tables_dir(tmp_path):
     """A fresh folder to write small hand-made tables into."""
     return str(tmp_path)
-
-
-def write_table(spark, folder, name, rows, schema):
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")

@@ -8,7 +8,7 @@ from datetime import datetime
 
 import pytest
 
-from conftest import write_table
+from written_tables import write_table
 from crmflow.plans import buyers, catalog, imports
 from crmflow.session import work_root
 from crmflow.streaming import catalog as catalog_stream

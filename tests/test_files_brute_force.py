@@ -13,7 +13,7 @@ import pytest
 from crmflow.operators.catalog import FEED_TOKENS
 from crmflow.plans import buyers, catalog
 from crmflow.sources.buyers_xml import BUYER_FIELDS
-from conftest import write_table
+from written_tables import write_table
 
 FOLDERS = ["sf0.01", "odd", "sf0.001"]
 

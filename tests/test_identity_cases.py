@@ -3,7 +3,7 @@
 import os
 from datetime import datetime
 
-from conftest import write_table
+from written_tables import write_table
 from crmflow.plans import export, history, identities, imports
 
 DAY = lambda d, h=0: datetime(2024, 1, d, h)

@@ -5,7 +5,7 @@ from datetime import datetime
 from crmflow.operators import lines as ln
 from crmflow.plans import imports
 from crmflow.sources import landed as ld
-from conftest import write_table
+from written_tables import write_table
 
 LANDED_SCHEMA = "file_id bigint, folder string, file_name string, landed_at timestamp_ntz, n_bytes bigint, content binary"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crmflow.functions.text import norm_key
 from crmflow.operators import repair as rp
 from crmflow.plans import repair
-from conftest import write_table
+from written_tables import write_table
 
 
 def test_dedupe_example(spark):

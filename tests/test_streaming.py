@@ -14,7 +14,7 @@ from crmflow.streaming import buyers as buyer_stream
 from crmflow.streaming import catalog as catalog_stream
 from crmflow.streaming import common, line_updates, order_export
 from crmflow.streaming.common import StreamSource, run_to_end
-from conftest import write_table
+from written_tables import write_table
 from duck_compare import duck_rows, spark_rows
 
 ONCE = {"availableNow": True}
