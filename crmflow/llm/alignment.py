@@ -12,7 +12,7 @@ import hashlib
 import os
 import re
 from array import array
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,6 @@ SPACED_OUT = re.compile(r"\s |\A\s|\s\Z")
 KNOWN, PIECE_COST = 20_000_000, 50
 TEXTS = 500
 
-Token = tuple[int, int]  # id, and how many bytes it stands for
-
 
 def byte_level_alphabet() -> dict[str, int]:
     """The character that byte-level tokenizers write for each byte: printable ones stand for themselves."""
@@ -42,24 +40,10 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def align(a: list[Token], b: list[Token]) -> list[tuple[list[int], list[int]]]:
-    """Ids of ``a`` and ``b`` in groups that end at the same byte.
-
-    Each token's end leads to its place in its list; the ends that both
-    dictionaries have, in order, slice the two lists.
-    """
-    ends_a, ends_b = ({end: i + 1 for i, end in enumerate(accumulate(n for _, n in tokens))} for tokens in (a, b))
-    groups, at_a, at_b = [], 0, 0
-    for end in sorted(ends_a.keys() & ends_b.keys()):
-        i, j = ends_a[end], ends_b[end]
-        groups.append(([t for t, _ in a[at_a:i]], [t for t, _ in b[at_b:j]]))
-        at_a, at_b = i, j
-    return groups
-
-
-def render(groups: list[tuple[list[int], list[int]]]) -> str:
-    """Groups as text: ids joined by commas, the two sides by a bar, groups by semicolons."""
-    return ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
+def common_ends(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
+    """How many tokens of each list come up to each end that both have, in order."""
+    place_a, place_b = ({end: i for i, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
+    return [(place_a[end], place_b[end]) for end in sorted(place_a.keys() & place_b.keys())]
 
 
 class Aligner:
@@ -86,6 +70,7 @@ class Aligner:
             piece = self.b.id_to_piece(i)
             self.bytes_b[i] = bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("\u2581", " ").encode()
         self.can_cut = not any(re.search(rb"[^ ] ", piece) for piece in self.bytes_b.values())
+        self.names = [str(i) for i in range(max(*self.bytes_a, *self.bytes_b) + 1)]
         self.forget()
 
     def forget(self):
@@ -98,15 +83,43 @@ class Aligner:
     def full(self) -> bool:
         return self.size > KNOWN
 
-    def groups(self, texts: list[str]) -> list[list[tuple[list[int], list[int]]] | None]:
-        """Groups of each text, which begins with a space; None if the tokens do not spell it out."""
-        found = []
-        for text, a, b in zip(texts, self.a.encode_batch_fast(texts, add_special_tokens=False),
-                              self.b.encode([t[1:] for t in texts], num_threads=1)):
-            spelled_a, spelled_b = [self.bytes_a[i] for i in a.ids], [self.bytes_b[i] for i in b]
-            same = b"".join(spelled_a) == b"".join(spelled_b) == text.encode()
-            found.append(align(list(zip(a.ids, map(len, spelled_a))), list(zip(b, map(len, spelled_b)))) if same else None)
-        return found
+    def learn(self, pieces: list[str]):
+        """Align new pieces, one after the other as if they were one text.
+
+        A piece that its tokens do not spell out gets the number -1.
+        """
+        a = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
+        b = self.b.encode([p[1:] for p in pieces], num_threads=1)
+        self.size += sum(map(len, pieces)) + PIECE_COST * len(pieces)
+        spelled_a, spelled_b = ([spelled[i] for i in chain.from_iterable(ids)] for spelled, ids in ((self.bytes_a, a), (self.bytes_b, b)))
+        if not b"".join(spelled_a) == b"".join(spelled_b) == "".join(pieces).encode():
+            right = [b"".join(map(self.bytes_a.get, x)) == b"".join(map(self.bytes_b.get, y)) == piece.encode()
+                     for piece, x, y in zip(pieces, a, b)]
+            self.number |= {piece: -1 for piece, ok in zip(pieces, right) if not ok}
+            if any(right):
+                self.learn([piece for piece, ok in zip(pieces, right) if ok])
+            return
+        ends_a, ends_b = (np.cumsum(np.fromiter(map(len, spelled), np.int64, len(spelled))).tolist() for spelled in (spelled_a, spelled_b))
+        ids_a, ids_b = list(chain.from_iterable(a)), list(chain.from_iterable(b))
+        names_a, names_b = ([self.names[i] for i in ids] for ids in (ids_a, ids_b))
+        groups, from_a, from_b = [], 0, 0
+        last = {}  # groups up to a piece's last token
+        for i, j in common_ends(ends_a, ends_b):
+            groups.append(f"{','.join(names_a[from_a:i])}|{','.join(names_b[from_b:j])}")
+            self.links.append(ids_a[i - 1] << 32 | ids_b[j - 1])
+            last[i] = len(groups)
+            from_a, from_b = i, j
+        links, done, tokens = len(self.links) - len(groups), 0, 0
+        for piece, x, y in zip(pieces, a, b):
+            tokens += len(x)
+            end = last[tokens]
+            self.number[piece] = len(self.rendered)
+            self.n_a.append(len(x))
+            self.n_b.append(len(y))
+            self.n_groups.append(end - done)
+            self.rendered.append(";".join(groups[done:end]))
+            self.link_ends.append(links + end)
+            done = end
 
     def pieces(self, text: str) -> list[str]:
         """The text, with a space before it, in pieces that each begin with a space."""
@@ -121,25 +134,22 @@ class Aligner:
 
         A text that is empty, or that the tokens do not spell out, has none.
         """
-        cut = [self.pieces(text) for text in texts]
-        number = self.number
-        new = [piece for piece in dict.fromkeys(p for pieces in cut for p in pieces) if piece not in number]
-        for at in range(0, len(new), 4096):
-            some = new[at : at + 4096]
-            for piece, groups in zip(some, self.groups(some)):
-                number[piece] = -1 if groups is None else len(self.rendered)
-                self.size += len(piece) + PIECE_COST
-                if groups is None:
-                    continue
-                self.n_a.append(sum(len(a) for a, _ in groups))
-                self.n_b.append(sum(len(b) for _, b in groups))
-                self.n_groups.append(len(groups))
-                self.rendered.append(render(groups))
-                self.links.extend(a[-1] << 32 | b[-1] for a, b in groups)
-                self.link_ends.append(len(self.links))
-        found = [[number[p] for p in pieces] for pieces in cut]
-        found = [[] if -1 in numbers else numbers for numbers in found]
-        return np.array([n for numbers in found for n in numbers], np.int64), np.cumsum([len(numbers) for numbers in found])
+        pieces, ends = [], []
+        for text in texts:
+            pieces += self.pieces(text)
+            ends.append(len(pieces))
+        found = list(map(self.number.get, pieces))
+        if None in found:
+            new = list(dict.fromkeys(piece for piece, number in zip(pieces, found) if number is None))
+            for at in range(0, len(new), 4096):
+                self.learn(new[at : at + 4096])
+            found = list(map(self.number.get, pieces))
+        numbers, ends = np.array(found, np.int64), np.array(ends, np.int64)
+        if -1 in numbers:
+            text = np.searchsorted(ends, np.arange(len(numbers)), side="right")
+            keep = ~np.isin(text, text[numbers < 0])
+            numbers, ends = numbers[keep], np.r_[0, np.cumsum(keep)][ends]
+        return numbers, ends
 
 
 def aligner(byte_level: str, pieces: str) -> Aligner:
@@ -148,50 +158,7 @@ def aligner(byte_level: str, pieces: str) -> Aligner:
     return worker_local(f"aligner_{byte_level}_{pieces}", lambda: Aligner(byte_level, pieces))
 
 
-def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Sum of the values up to each of ``ends``, from the one before."""
-    return np.diff(np.r_[0, np.r_[0, np.cumsum(values)][ends]])
-
-
-def link_counts(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
-    """How often two token ids end together in all texts: ``id_a``, ``id_b``, ``n``, and ``best`` if no other a does so more often with b.
-
-    Of two linked tokens one is the end of the other, so there are never more
-    rows than the tokens of both vocabularies have endings, whatever the corpus.
-    """
-    def count(batches):
-        known = aligner(byte_level, pieces)
-        times = np.zeros(0, np.int64)
-
-        def counted():
-            ends = np.array(known.link_ends)[: len(times)]
-            links, each = np.array(known.links)[: ends[-1]], np.repeat(times, np.diff(np.r_[0, ends]))
-            links, each = links[each > 0], each[each > 0]
-            links, place = np.unique(links, return_inverse=True)
-            n = np.bincount(place, each, len(links)).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(links >> 32), pa.array(links & 0xFFFFFFFF), pa.array(n)], names=["id_a", "id_b", "n"])
-
-        for batch in batches:
-            texts = batch.column(0)
-            for at in range(0, len(texts), TEXTS):
-                if known.full:
-                    if len(times):
-                        yield counted()
-                    known.forget()
-                    times = times[:0]
-                numbers, _ = known.numbers([t or "" for t in texts.slice(at, TEXTS).to_pylist()])
-                more = np.bincount(numbers, minlength=len(known.rendered))
-                more[: len(times)] += times
-                times = more
-        if len(times):
-            yield counted()
-
-    found = docs.select(named("text").cast("string").alias("text")).mapInArrow(count, "id_a long, id_b long, n long")
-    found = found.groupBy("id_a", "id_b").agg(F.sum("n").alias("n"))
-    return found.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("id_b")))
-
-
-def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str, keep: list[str] | None = None) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_level: str, pieces: str, keep: list[str] | None = None) -> DataFrame:
     """Align the tokens of two tokenizers in the whole of every text.
 
     ``byte_level`` is a file of the tokenizers library with a byte-level
@@ -200,55 +167,79 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str, keep: list[str
     second adds one itself.
 
     Returns the struct ``kept`` (columns ``keep``), ``n_a`` and ``n_b`` (tokens),
-    ``n_groups``, ``n_links``, ``n_best`` (links that no other first id has more
-    often with the same second id), ``count_sum`` (how often the linked ids are
-    linked in the corpus, over all links) and ``groups`` as :func:`render` writes
-    them.  Texts that are null or empty, or that the tokens do not spell out
-    byte by byte, have no tokens.
+    ``n_groups``, ``groups``, such as 5,6|7;8|9 (ids joined by commas, the two
+    sides by a bar, groups by semicolons), and ``links``, the two ids that end
+    each group, the first in the upper half of a number.  Texts that are null or
+    empty, or that the tokens do not spell out byte by byte, have no tokens.
     """
-    counts = materialize(link_counts(docs, byte_level, pieces), "alignment", "links")
-    table = counts.select(F.expr("shiftleft(id_a, 32) | id_b").alias("link"), "n", "best").orderBy("link").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast([table.column(i).to_numpy() for i in range(3)])
-
     def make():
         known = aligner(byte_level, pieces)
-        links, counts, best = shared.value
 
         def run(texts):
-            n_a, n_b, n_groups, n_best, count_sum, groups = [], [], [], [], [], []
+            parts = []
             for at in range(0, len(texts), TEXTS):
                 if known.full:
                     known.forget()
                 numbers, ends = known.numbers([t or "" for t in texts.slice(at, TEXTS).to_pylist()])
-                if len(numbers):
-                    used, place = np.unique(numbers, return_inverse=True)
-                    stops = np.array(known.link_ends)
-                    n_links = np.diff(np.r_[0, stops])[used]
-                    own = np.repeat(stops[used] - np.cumsum(n_links), n_links) + np.arange(n_links.sum())
-                    found = np.searchsorted(links, np.array(known.links)[own])
-                    per_piece = [np.array(x)[used] for x in (known.n_a, known.n_b, known.n_groups)]
-                    per_piece += [sums(x[found], np.cumsum(n_links)) for x in (best.astype(np.int64), counts)]
-                else:
-                    per_piece, place = [np.zeros(0, np.int64)] * 5, numbers
-                for column, values in zip((n_a, n_b, n_groups, n_best, count_sum), per_piece):
-                    column.append(sums(values[place], ends))
-                rendered, numbers, start = known.rendered, numbers.tolist(), 0
-                for end in ends.tolist():
-                    groups.append(";".join([rendered[i] for i in numbers[start:end]]))
-                    start = end
-            n_a, n_b, n_groups, n_best, count_sum = (np.concatenate(c) if c else [] for c in (n_a, n_b, n_groups, n_best, count_sum))
-            return [n_a, n_b, n_groups, n_groups, n_best, count_sum, groups]
+                stops = np.array(known.link_ends)[numbers]
+                n_links = np.array(known.n_groups)[numbers]
+                own = np.repeat(stops - np.cumsum(n_links), n_links) + np.arange(n_links.sum())
+                sizes = [sums(np.array(x)[numbers], ends) for x in (known.n_a, known.n_b, known.n_groups)]
+                rendered = [known.rendered[i] for i in numbers.tolist()]
+                groups = [";".join(rendered[a:b]) for a, b in zip([0, *ends.tolist()], ends.tolist())]
+                links = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes[2])], pa.int32()), pa.array(np.array(known.links)[own]))
+                parts.append([*map(pa.array, sizes), pa.array(groups, pa.string()), links])
+            return [pa.concat_arrays(column) for column in zip(*parts)] if parts else [[]] * 5
         return run
 
-    names = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-    return map_texts(docs, make, [*(T.StructField(name, T.LongType()) for name in names), T.StructField("groups", T.StringType())],
-                     keep or ["doc_id"])
+    fields = [*(T.StructField(name, T.LongType()) for name in ("n_a", "n_b", "n_groups")), T.StructField("groups", T.StringType()),
+              T.StructField("links", T.ArrayType(T.LongType()))]
+    return map_texts(docs, make, fields, keep or ["doc_id"])
+
+
+def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sum of the values up to each of ``ends``, from the one before."""
+    return np.diff(np.r_[0, np.r_[0, np.cumsum(values, dtype=np.int64)][ends]])
+
+
+def link_counts(aligned: DataFrame) -> DataFrame:
+    """How often two ids end together in all texts: ``link``, ``n``, and ``best`` unless another first id does so more often with the second.
+
+    Of two linked tokens one is the end of the other, so there are never more
+    rows than the tokens of both vocabularies have endings, whatever the corpus.
+    """
+    found = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
+    second = F.col("link").bitwiseAND(F.lit(0xFFFFFFFF))
+    return found.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy(second)))
+
+
+def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """Replace ``links`` by ``n_links``, ``n_best`` (those that are ``best``) and ``count_sum`` (the sum of their ``n``)."""
+    table = counts.select("link", "n", "best").orderBy("link").toArrow()  # bounded by the vocabularies
+    shared = aligned.sparkSession.sparkContext.broadcast([table.column(i).to_numpy() for i in range(3)])
+    others = [c for c in aligned.columns if c != "links"]
+    rows = aligned.select(F.struct(*map(named, others)).alias(KEPT), "links")
+
+    def look_up(batches):
+        links, n, best = shared.value
+        for batch in batches:
+            own = batch.column(1)
+            place = np.searchsorted(links, own.flatten().to_numpy())
+            n_links = own.value_lengths().to_numpy().astype(np.int64)
+            ends = np.cumsum(n_links)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n_links, sums(best[place], ends), sums(n[place], ends)))],
+                                             names=[KEPT, "n_links", "n_best", "count_sum"])
+
+    schema = T.StructType([rows.schema[KEPT], *(T.StructField(name, T.LongType()) for name in ("n_links", "n_best", "count_sum"))])
+    return rows.mapInArrow(look_up, schema).select(f"{KEPT}.*", "n_links", "n_best", "count_sum")
 
 
 def document_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Align the tokens of two public tokenizers in all documents; ``tokenizers`` is their folder, by default TOKENIZER_DIR."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    found = aligned_tokens(read_table(spark, tables_dir, "documents", ["doc_id", "text"]),
-                           os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, PIECE_FILE))
+    found = align_tokens(read_table(spark, tables_dir, "documents", ["doc_id", "text"]),
+                         os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, PIECE_FILE))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    return found.select(f"{KEPT}.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    found = materialize(found.select(f"{KEPT}.doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"), "alignment", "links")
+    return with_link_counts(found, link_counts(found)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

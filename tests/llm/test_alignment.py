@@ -8,7 +8,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from crmflow.llm import alignment
-from crmflow.llm.alignment import aligned_tokens, byte_level_alphabet
+from crmflow.llm.alignment import align_tokens, byte_level_alphabet, link_counts, with_link_counts
 
 FILES = [os.path.join(os.environ.get("TOKENIZER_DIR", ""), name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 pytestmark = pytest.mark.skipif(not os.path.exists(FILES[0]), reason="TOKENIZER_DIR names no folder with the tokenizers")
@@ -54,11 +54,17 @@ def expected(texts):
             for n_a, n_b, n, links, groups in rows]
 
 
+def aligned_rows(docs, keep=("doc_id",)):
+    aligned = align_tokens(docs, *FILES, keep=list(keep))
+    columns = ("kept", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
+    return with_link_counts(aligned, link_counts(aligned)).select(*columns).collect()
+
+
 @pytest.mark.parametrize("known", [20_000_000, 500])
 def test_groups_and_links(spark, make_docs, monkeypatch, known):
     monkeypatch.setattr(alignment, "KNOWN", known)
     monkeypatch.setattr(alignment, "TEXTS", 4)
-    found = {r.kept.doc_id: tuple(r)[1:] for r in aligned_tokens(make_docs(list(enumerate(TEXTS))), *FILES).collect()}
+    found = {r.kept.doc_id: tuple(r)[1:] for r in aligned_rows(make_docs(list(enumerate(TEXTS))))}
     for i, row in enumerate(expected(TEXTS)):
         assert found[i] == row, TEXTS[i]
     assert found[11][0] == 0 and found[4][0] > 0
@@ -66,6 +72,6 @@ def test_groups_and_links(spark, make_docs, monkeypatch, known):
 
 def test_empty_table_repeated_rows_and_clashing_columns(spark, make_docs):
     docs = make_docs([(1, "One two."), (1, "One two."), (2, None)])
-    assert aligned_tokens(docs.limit(0), *FILES).collect() == []
-    found = aligned_tokens(docs.withColumnRenamed("source", "groups"), *FILES, keep=["doc_id", "groups"]).collect()
+    assert aligned_rows(docs.limit(0)) == []
+    found = aligned_rows(docs.withColumnRenamed("source", "groups"), ["doc_id", "groups"])
     assert sorted((r.kept.doc_id, r.n_a, r.count_sum) for r in found) == [(1, 3, 6), (1, 3, 6), (2, 0, 0)]
