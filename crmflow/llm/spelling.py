@@ -23,6 +23,8 @@ from crmflow.session import materialize
 
 MIN_CHARS = 7
 MIN_COUNT = 2
+#: Texts whose words are held at once.
+TEXTS = 1000
 #: A word's form occurs at least so many times as often as the word.
 FORM_RATIO = 10
 #: The trie's upper levels: counts of these letters, each cut off at ``MOST``.  They make at most 4,096 classes of words.
@@ -45,8 +47,8 @@ def letter_runs(text: str) -> list[bytes]:
 def word_counts(docs: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MIN_COUNT) -> DataFrame:
     """``word`` and ``n``, its occurrences in all of ``text``, for words of some length that occur more than rarely."""
     def count(batches):
-        for batch in batches:
-            words = [w for text in batch.column(0).to_pylist() if text for w in letter_runs(text) if len(w) >= min_chars]
+        for texts in (batch.column(0).slice(at, TEXTS) for batch in batches for at in range(0, len(batch), TEXTS)):
+            words = [w for text in texts.to_pylist() if text for w in letter_runs(text) if len(w) >= min_chars]
             found = pa.array(words, pa.binary()).cast(pa.string())
             found = found.filter(pc.greater_equal(pc.utf8_length(found), min_chars)).value_counts()
             yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], names=["word", "n"])
