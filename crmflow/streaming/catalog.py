@@ -22,12 +22,12 @@ def _batch_handler(spark: SparkSession, out: str):
         done = spark.read.parquet(batch_path(f"{out}/read", batch_id))
         done.filter(F.col("feed").isNull()).select("archive_id", "archive_name").write.mode("overwrite").parquet(
             batch_path(f"{out}/set_aside", batch_id))
-        # One log row per member: a backlog of any size is logged without passing through the driver.
+        staged = F.array_join(F.array_sort(F.collect_set(F.when(F.col("feed").isNotNull(), F.col("member")))), ", ")
         logged_at = batch.agg(F.max("landed_at")).first()[0]
-        members = done.filter(F.col("feed").isNotNull()).select("member").distinct()
-        members.select(F.lit("stream_catalog_archives").alias("job"), F.col("member").alias("message"),
-                       F.lit(str(logged_at) if logged_at else None).cast("timestamp_ntz").alias("logged_at")).write.mode("overwrite").parquet(
-            batch_path(f"{out}/run_log", batch_id))
+        log = done.agg(staged.alias("message")).select(
+            F.lit("stream_catalog_archives").alias("job"), "message",
+            F.lit(str(logged_at) if logged_at else None).cast("timestamp_ntz").alias("logged_at"))
+        log.write.mode("overwrite").parquet(batch_path(f"{out}/run_log", batch_id))
 
     return handle
 

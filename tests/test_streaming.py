@@ -134,8 +134,10 @@ def test_catalog_and_buyer_streams_equal_batch_jobs(spark, sf001, tmp_path):
     assert spark_rows(catalog_stream.staged_catalog_rows(spark, out_c)) == spark_rows(catalog.catalog_backfill(spark, sf001))
     assert spark_rows(buyer_stream.staged_buyer_rows(spark, out_b)) == spark_rows(
         buyer_jobs.stage_buyers(spark, sf001, str(tmp_path / "batch")))
-    logs = spark.read.parquet(out_c + "/run_log")
-    assert logs.filter(F.col("job") == "stream_catalog_archives").count() >= 1
+    logs = {r.batch_id: r.message for r in spark.read.parquet(out_c + "/run_log").collect()}
+    assert len(logs) == spark.read.parquet(out_c + "/run_log").count() == 4  # one row for each batch
+    members = {r.member for r in catalog_stream.staged_catalog_rows(spark, out_c).select("member").distinct().collect()}
+    assert members == {name for message in logs.values() for name in message.split(", ") if name}
 
 
 def test_late_older_file_never_overwrites_and_replay_changes_nothing(spark, tmp_path):
