@@ -35,6 +35,16 @@ LABELLED_BLOCKS = """
  8 0.0  60 0.0   0 0.0  1 0  1
  3 1.0  50 0.0   0 0.0  1 0  1
  6 0.0   9 0.0   2 1.0  1 0  1
+ 2 0.0   3 1.0   2 1.0  1 0  1
+ 4 0.0   1 1.0   5 1.0  1 0  1
+ 3 0.0   6 1.0   4 1.0  1 0  1
+ 1 0.0   2 1.0   3 1.0  1 0  1
+ 9 1.0   2 1.0   3 1.0  1 0  1
+45 1.0   3 0.0  20 0.0  1 0  1
+ 2 1.0  60 0.0  40 0.0  1 0  1
+ 7 0.8   9 1.0   0 0.0  1 0  1
+12 1.0   8 0.0   9 1.0  1 0  1
+ 3 1.0   7 0.9   8 0.2  1 0  1
 11 1.0   1 1.0   1 1.0  1 0  1
  2 0.5   7 0.0   1 1.0  1 0  1
  2 0.0   3 0.0   0 0.0  1 0  1
@@ -68,7 +78,15 @@ LABELLED_BLOCKS = """
  1 1.0  60 0.0   0 0.0  0 0  0
 40 1.0   9 0.0   7 0.0  0 0  0
  8 0.7   6 0.0  11 0.0  0 0  0
- 4 0.0   2 1.0   3 1.0  0 0  1
+ 4 0.0   2 1.0   3 1.0  0 0  0
+ 2 0.0   5 1.0   4 1.0  0 0  0
+ 1 0.0   1 1.0   1 1.0  0 0  0
+ 3 0.0   1 1.0   2 1.0  0 0  0
+ 4 0.0   6 1.0   9 1.0  0 0  0
+ 7 0.0   2 1.0   3 1.0  0 0  1
+ 3 0.0   2 1.0  45 0.0  0 0  1
+ 4 0.0  50 0.0   2 1.0  0 0  1
+ 2 0.0   3 0.2   4 1.0  0 0  1
  5 0.0   3 1.0   2 0.5  0 0  1
  6 0.0   4 0.0   0 0.0  0 0  1
  3 0.0   0 0.0   2 1.0  0 0  1
@@ -104,12 +122,15 @@ EXTRA_NAMES = frozenset("ad ads adv advert adverts advertisement advertising ban
                         "pagination popup promo promoted related replies search share sharing sidebar signup social sponsor sponsored "
                         "subscribe toolbar widget".split())
 HEADER_NAMES = frozenset(("header", "masthead"))
+#: Words that say nothing about what an element holds.  A name with any other word, such as share-price, names something else.
+NEUTRAL_NAMES = frozenset("area article articles bar block blocks bottom box column container entry global inner item items left link links list "
+                          "main module outer page panel post posts primary right row secondary section site sub top wrap wrapper".split())
 #: Characters of scripts that put no space between words; each counts as a word.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 WORDS = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
-#: A line that names the page's owner belongs to the footer, whatever holds it; "(c)" after "(b)" is a list item.
-OWNER_LINE = re.compile(r"(?:©|\(c\)|copyright (?:©|\(c\)|\d{4}\b))", re.IGNORECASE)
-OWNER_LINE_WORDS = 30
+#: A line that names the page's owner belongs to the footer, whatever holds it; "(c)" after "(b)" is a list item, and
+#: prose can begin with the word copyright and a year.
+OWNER_LINE = re.compile(r"(?:[Cc]opyright |COPYRIGHT )?(?:©|\([Cc]\))|(?:[Cc]opyright|COPYRIGHT) \d{4}(?:\s?[-–,]\s?\d{4})*(?:,? (?:by )?[A-Z]|\W*\Z)")
 HIDDEN = "script|style|title|textarea|template|noscript|svg|math|iframe|object|canvas|audio|video"
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*(?:(?<=/)>|>.*?(?:</(?P=hidden)\s*>|\Z))"
@@ -117,7 +138,8 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: A name such as "has-sidebar" tells what stands beside or inside an element, not what the element is.
-NAME_PARTS = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*|([a-z]+)")
+BESIDE = re.compile(r"(?:has|with|without|no)[-_]")
+LETTERS = re.compile("[a-z]+")
 #: Elements that are never wrapped around the page's text.  A form can be, and so can any element with one of EXTRA_NAMES.
 NEVER_AROUND_TEXT = EXTRA - {"form"}
 #: How surely an element is extra: by its name, where no article came before; by its name, after an article, as comments
@@ -126,7 +148,14 @@ NAMED, NAMED_AFTER_ARTICLE, CERTAIN = 1, 2, 3
 
 
 def name_parts(attributes: str) -> set[str]:
-    return {p for found in NAMES.findall(attributes) for p in NAME_PARTS.findall("".join(found).lower())}
+    """The words of those names that consist of extra, header and neutral words only."""
+    parts: set[str] = set()
+    for found in NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            words = set(LETTERS.findall(name))
+            if not BESIDE.match(name) and words <= EXTRA_NAMES | HEADER_NAMES | NEUTRAL_NAMES:
+                parts |= words
+    return parts
 
 
 def is_extra(tag: str, attributes: str, in_article: bool) -> bool:
@@ -143,20 +172,32 @@ def count_words(text: str) -> int:
     return len(text.split()) if text.isascii() else len(WORDS.findall(text))
 
 
-def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
-    """Blocks in page order: text, words, words in links, and ``article`` and ``extra`` as in ``FEATURES``."""
+def blocks_of(html: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str, int, int, int, int]]:
+    """Blocks in page order: text, words, words in links, and ``article`` and ``extra`` as in ``FEATURES``.
+
+    An element that seems extra but holds most of the page, with little text
+    before it, is wrapped around the text, as a form often is.  Such elements
+    are ``wrappers``, by where they begin, when the page is read again.
+    """
     blocks, pieces, open_ = [], [], []  # open_: tag, and the state before it
     article = link = False
     at, extra, seen_article, after_article = 0, 0, False, False
+    holder, held = None, {}  # the element that made the state extra, and the unlinked words before and in each such element
+    total = 0
 
     def close():
+        nonlocal total
         text = " ".join("".join(p for p, _ in pieces).split())
         if text:
             linked = count_words("".join(p if in_link else " " for p, in_link in pieces))
             n = count_words(text)
-            owner = (not article and n <= OWNER_LINE_WORDS and OWNER_LINE.match(text)
+            owner = (not article and OWNER_LINE.match(text)
                      and not (blocks and blocks[-1][0].lower().startswith("(b)")))
             blocks.append((text, n, linked, article, CERTAIN if owner else extra))
+            total += n - linked
+            if extra == NAMED:
+                before, inside = held.get(holder, (total - n + linked, 0))
+                held[holder] = before, inside + n - linked
         pieces.clear()
 
     for found in MARKUP.finditer(html):
@@ -178,13 +219,13 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option", "html", "head", "body"):
                 continue  # often left open; they say nothing about what they hold
             level = CERTAIN if tag in NEVER_AROUND_TEXT else NAMED_AFTER_ARTICLE if after_article else NAMED
-            starts_extra = level > extra and is_extra(tag, found["attributes"], article)
+            starts_extra = level > extra and found.start() not in wrappers and is_extra(tag, found["attributes"], article)
             open_.append((tag, article, extra))
             if tag == "span" and not starts_extra:
                 continue
             if starts_extra:
                 close()
-                extra = level
+                extra, holder = level, found.start()
             elif tag == "main" and extra < CERTAIN or tag == "article" and extra == NAMED and "comment" not in name_parts(found["attributes"]):
                 extra = 0  # what seemed extra is wrapped around the text
             article = article or tag in ("article", "main")
@@ -201,6 +242,9 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
     if at < len(html):
         pieces.append((unescape(html[at:]), link))
     close()
+    around = {begin for begin, (before, inside) in held.items() if 2 * inside > total and 4 * before < inside}
+    if around and not seen_article:
+        return blocks_of(html, wrappers | around)
     return [(text, n, linked, 1 if a else -1 if seen_article else 0, int(e > 0)) for text, n, linked, a, e in blocks]
 
 

@@ -102,6 +102,11 @@ def choose_counts(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["source", "size", "source_size", "target"]].assign(copies=copies, wanted=wanted)
 
 
+def source_key(column: str):
+    """A source as a value that is never null, to group and join by."""
+    return F.coalesce(F.concat(F.lit("="), column), F.lit("")).alias("source_key")
+
+
 def mix(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """Decide how often each of the ``sized_rows`` is taken.
 
@@ -121,12 +126,13 @@ def mix(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     earlier = Window.partitionBy("source", "size").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
               .join(wanted, F.col("own").eqNullSafe(F.col("source")) & (F.col("length") == F.col("size")))
-              .select(F.col("own"), F.col("length"), F.col("slice").alias("part"), "source_size", "target", "copies",
+              .select(source_key("source"), "size", "slice", "source_size", "target", "copies",
                       (F.col("wanted") - F.col("before")).alias("more")))
     slices = materialize(slices, "mixing", "slices")
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy("place")))
-    chosen = ranked.join(slices, F.col("own").eqNullSafe(F.col("source")) & (F.col("length") == F.col("size"))
-                         & (F.col("part") == F.col("slice")))
+    # Ranking and join share their keys, so each whole row is shuffled once.  Rows that tie are told apart by all they hold.
+    group = ["source_key", "size", "slice"]
+    order = Window.partitionBy(*group).orderBy("place", F.xxhash64("kept"))
+    chosen = rows.withColumn("source_key", source_key("source")).withColumn("rank", F.row_number().over(order)).join(slices, group)
     times = F.when(F.col("size") > 0, F.col("copies") + (F.col("rank") <= F.col("more")).cast("int")).otherwise(0)
     return chosen.select("kept", "size", "source_size", "target", times.alias("times"))
 

@@ -187,10 +187,15 @@ def one_per_component(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: i
     prints, groups = fingerprint_groups(docs, shingle, max_bits)
     found = materialize(prints.filter("doc_id is not null").join(groups, "bits").groupBy("doc_id").agg(
         F.max(F.col("component_id") == F.col("doc_id")).alias("first"), (F.count("*") > 1).alias("repeated")), "simhash", "verdicts")
-    dropped = found.filter(~F.col("first") | F.col("repeated")).select(F.col("doc_id").alias("dropped_id"))
-    again = found.filter(F.col("first") & F.col("repeated")).select(F.col("doc_id").alias("again_id"))
-    single = docs.join(dropped, named("doc_id") == F.col("dropped_id"), "left_anti")
-    repeated = with_fingerprints(docs.join(again, named("doc_id") == F.col("again_id"), "left_semi"), shingle, docs.columns)
+    judged = found.filter(~F.col("first") | F.col("repeated")).select(
+        F.col("doc_id").alias("judged_id"), F.when(F.col("first"), "repeated").otherwise("dropped").alias("verdict"))
+    # Whole documents are shuffled here, once, at every size of the input.
+    rows = docs.select(F.struct(*map(named, docs.columns)).alias(KEPT)).join(
+        judged.hint("merge"), F.col(f"{KEPT}.doc_id") == F.col("judged_id"), "left")
+    single = rows.filter("verdict is null").select(f"{KEPT}.*")
+    if judged.filter("verdict = 'repeated'").isEmpty():
+        return single
+    repeated = with_fingerprints(rows.filter("verdict = 'repeated'").select(f"{KEPT}.*"), shingle, docs.columns)
     repeated = (repeated.join(groups, "bits").filter(F.col(f"{KEPT}.doc_id") == F.col("component_id"))
                 .groupBy("root").agg(F.min_by(KEPT, F.xxhash64(KEPT)).alias("row")).select("row.*"))
     return single.unionByName(repeated)

@@ -26,11 +26,42 @@ def test_the_holding_element_decides_where_there_is_an_article():
 def test_link_density_decides_where_there_is_no_article():
     rng = np.random.default_rng(0)
     x = np.column_stack([c for _ in range(3) for c in (rng.integers(1, 120, 4000), rng.random(4000))] + [np.zeros(4000), np.zeros(4000)])
-    assert judge(TREE, x[x[:, 1] < 0.4]).all() and not judge(TREE, x[x[:, 1] > 0.7]).any()
+    assert judge(TREE, x[(x[:, 1] < 0.4) & (x[:, 0] > 6)]).all() and not judge(TREE, x[x[:, 1] > 0.7]).any()
     x[:, 7] = 1
     assert not judge(TREE, x).any()
 
 
+def test_neighbours_decide_about_short_blocks():
+    heading = [3, 0, 2, 1, 40, 0, 0, 0]  # after a link, before a paragraph
+    in_menu = [3, 0, 2, 1, 4, 1, 0, 0]  # between two links
+    assert judge(TREE, np.array([heading, in_menu], dtype=float)).tolist() == [True, False]
+    menu = '<div><a href="/a">First</a></div><div>Topics</div><div><a href="/b">Second</a></div>'
+    text = f'<div><a href="/a">First</a></div><div>Topics</div><div>{LONG}</div>'
+    assert main_text(menu, TREE) == "" and main_text(text, TREE) == f"Topics\n{LONG.strip()}"
+
+
+@pytest.mark.parametrize("wrapper", ['form id="aspnetForm"', 'form', 'div class="content-sidebar-wrap"', 'div class="sidebar"', 'div id="page-menu"'])
+def test_whole_page_in_a_wrapper_without_an_article_element(wrapper):
+    tag = wrapper.split()[0]
+    page = (f'<body><div class="top">Site</div><{wrapper}><ul class="menu"><li><a href="/">Home</a></ul><h1>A heading of this page</h1><p>{LONG}</p>'
+            f'<p>{LONG}</p><div class="comments"><p>I liked it a lot.</p></div></{tag}><div id="comments"><p>{LONG}</p></div></body>')
+    assert main_text(page, TREE).split("\n")[-3:] == ["A heading of this page", LONG.strip(), LONG.strip()]
+
+
+def test_names_that_only_hold_an_extra_word():
+    page = ('<article><p>Start.</p><section id="form-and-function"><p>Form follows function.</p></section><div class="share-price">Shares rose.</div>'
+            '<div class="share">Share this</div><div class="related-posts">More</div><p>End.</p></article>')
+    assert main_text(page, TREE) == "Start.\nForm follows function.\nShares rose.\nEnd."
+
+
+def test_lines_about_copyright():
+    prose = ["Copyright 1976 law changed how long a work is protected.", "Copyright is a right."]
+    page = f"<div>{LONG}</div>" + "".join(f"<p>{b}</p>" for b in prose)
+    owners = ["© 2024 Some Owner", "(c) us", "Copyright (c) 2020 Owner. All rights reserved.", "Copyright 2019-2024 Owner", "Copyright 2024."]
+    page += "".join(f"<div>{o}</div>" for o in owners)
+    assert main_text(page, TREE).split("\n") == [LONG.strip(), *prose]
+
+
 ARTICLE = """<!DOCTYPE html><html><head><title>No</title><script>var a="</p>";</script><style>p{}</style></head><body class="has-sidebar">
 <header>Site name</header><nav><ul><li><a href="/a">A</a><li><a href="/b">B</a></ul></nav><!-- <p>hidden</p> -->
 <div class='cookie-notice'>We use cookies for everything you do here.</div>
