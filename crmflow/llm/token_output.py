@@ -47,9 +47,7 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         # A text that has the name of an added token, such as <|endoftext|>, is encoded whole: the name has an id of its own.
-        names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(names) or r"(?!)")
-        self.uncut = "|".join([SPACED_OUT, *names])
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -89,12 +87,11 @@ class PieceEncoder:
         ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(starts[index] - ends + taken, taken) + np.arange(ends[-1])]
         cuts = np.r_[0, ends][bounds].tolist()
         out = [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-        for i in np.flatnonzero(pc.match_substring_regex(texts, self.uncut).to_numpy(zero_copy_only=False)).tolist():
-            text = texts[i].as_py()
-            if self.added.search(text):
-                out[i] = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-            else:
-                out[i] = b"".join(self.encode_pieces(PIECES.findall(text)))
+        for i in pc.indices_nonzero(pc.match_substring_regex(texts, SPACED_OUT)).to_pylist():
+            out[i] = b"".join(self.encode_pieces(PIECES.findall(texts[i].as_py())))
+        for name in self.added:
+            for i in pc.indices_nonzero(pc.match_substring(texts, name)).to_pylist():
+                out[i] = array("I", self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids).tobytes()
         return out
 
 
@@ -167,7 +164,8 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
                 doc_ids, ends = row["doc_ids"], row["doc_ends"]
                 for at in range(0, len(ends), 512):
                     starts = [start, *ends[at : at + 511]][: len(ends[at : at + 512])]
-                    ids = [packed.read(a, b).astype("<u4").tobytes() for a, b in zip(starts, ends[at : at + 512])]
+                    run = packed.read(start, ends[min(at + 512, len(ends)) - 1]).astype("<u4").tobytes()
+                    ids = [run[4 * (a - start) : 4 * (b - start)] for a, b in zip(starts, ends[at : at + 512])]
                     yield pa.RecordBatch.from_arrays([
                         pa.array([row["part"]] * len(ids), pa.int32()), pa.array(doc_ids[at : at + 512], pa.int64()),
                         pa.array([row["first_id"] + a for a in starts], pa.int64()), pa.array(ids, pa.binary()),
