@@ -12,10 +12,10 @@ import hashlib
 import os
 import re
 from array import array
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +27,12 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Neither tokenizer joins what stands before a space with the space, so texts are cut there and each piece is aligned once.
 #: A space on its own is no piece, as the second tokenizer makes nothing of an empty text.
 CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
-SPACED_OUT = re.compile(r"\s |\A\s|\s\Z")
+#: Texts with white space next to a space, or first or last, are cut by CUT, all others at each space.
+SPACE = r"[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]"
+SPACED_OUT = rf"{SPACE} |\A{SPACE}|{SPACE}\z"
 #: How much one worker remembers of the pieces it has aligned: their characters, and ``PIECE_COST`` for each.
 KNOWN, PIECE_COST = 20_000_000, 50
-TEXTS = 500
+TEXTS, NEW_PIECES = 1000, 4096
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -40,19 +42,20 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def common_ends(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
+def common_ends(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
     """How many tokens of each list come up to each end that both have, in order."""
-    place_a, place_b = ({end: i for i, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
-    return [(place_a[end], place_b[end]) for end in sorted(place_a.keys() & place_b.keys())]
+    place_a, place_b = (dict(zip(ends, range(1, len(ends) + 1))) for ends in (ends_a, ends_b))
+    common = sorted(place_a.keys() & place_b.keys())
+    return [place_a[end] for end in common], [place_b[end] for end in common]
 
 
 class Aligner:
     """Aligns texts piece by piece and remembers the pieces seen.
 
-    Every distinct piece gets a number.  ``n_a``, ``n_b``, ``n_groups`` and
-    ``rendered`` hold what is known of each; ``links`` holds the linked ids of
-    all pieces, the first in the upper half of a number, and ``link_ends`` where
-    each piece's links end.
+    Every distinct piece gets a number, found by the piece without the space it
+    begins with.  ``n_a``, ``n_b``, ``n_groups`` and ``rendered`` hold what is
+    known of each; ``links`` holds the linked ids of all pieces, the first in the
+    upper half of a number, and ``link_ends`` where each piece's links end.
     """
 
     def __init__(self, byte_level: str, pieces: str):
@@ -63,14 +66,19 @@ class Aligner:
         self.a.encode_special_tokens = True  # their names in a text are plain text
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
         alphabet = byte_level_alphabet()
-        self.bytes_a = {i: bytes(map(alphabet.__getitem__, t)) for t, i in self.a.get_vocab(with_added_tokens=False).items()
-                        if alphabet.keys() >= set(t)}
-        self.bytes_b = {}
+        ids = self.a.get_vocab(with_added_tokens=True)
+        self.bytes_a = [b""] * (max(ids.values()) + 1)
+        for token, i in self.a.get_vocab(with_added_tokens=False).items():
+            if alphabet.keys() >= set(token):
+                self.bytes_a[i] = bytes(map(alphabet.__getitem__, token))
+        self.bytes_b = []
         for i in range(self.b.get_piece_size()):
             piece = self.b.id_to_piece(i)
-            self.bytes_b[i] = bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("\u2581", " ").encode()
-        self.can_cut = not any(re.search(rb"[^ ] ", piece) for piece in self.bytes_b.values())
-        self.names = [str(i) for i in range(max(*self.bytes_a, *self.bytes_b) + 1)]
+            self.bytes_b.append(bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("\u2581", " ").encode())
+        self.can_cut = not any(re.search(rb"[^ ] ", piece) for piece in self.bytes_b)
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, spelled))) for spelled in (self.bytes_a, self.bytes_b))
+        # An id as it is written inside a group, at the end of the first side, and at the end of the second.
+        self.names = np.array([f"{i}{mark}" for mark in ",|;" for i in range(max(len(self.bytes_a), len(self.bytes_b)))], object)
         self.forget()
 
     def forget(self):
@@ -84,69 +92,81 @@ class Aligner:
         return self.size > KNOWN
 
     def learn(self, pieces: list[str]):
-        """Align new pieces, one after the other as if they were one text.
+        """Align new pieces as one text; only the last may end with white space.
 
         A piece that its tokens do not spell out gets the number -1.
         """
-        a = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
-        b = self.b.encode([p[1:] for p in pieces], num_threads=1)
-        self.size += sum(map(len, pieces)) + PIECE_COST * len(pieces)
-        spelled_a, spelled_b = ([spelled[i] for i in chain.from_iterable(ids)] for spelled, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-        if not b"".join(spelled_a) == b"".join(spelled_b) == "".join(pieces).encode():
-            right = [b"".join(map(self.bytes_a.get, x)) == b"".join(map(self.bytes_b.get, y)) == piece.encode()
-                     for piece, x, y in zip(pieces, a, b)]
-            self.number |= {piece: -1 for piece, ok in zip(pieces, right) if not ok}
-            if any(right):
-                self.learn([piece for piece, ok in zip(pieces, right) if ok])
+        text = " ".join(pieces)
+        ids_a = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+        ids_b = self.b.encode(text, num_threads=1)
+        if not b"".join([self.bytes_a[i] for i in ids_a]) == b"".join([self.bytes_b[i] for i in ids_b]) == b" " + text.encode():
+            if len(pieces) == 1:
+                self.number[pieces[0]] = -1
+            else:
+                self.learn(pieces[: len(pieces) // 2])
+                self.learn(pieces[len(pieces) // 2 :])
             return
-        ends_a, ends_b = (np.cumsum(np.fromiter(map(len, spelled), np.int64, len(spelled))).tolist() for spelled in (spelled_a, spelled_b))
-        ids_a, ids_b = list(chain.from_iterable(a)), list(chain.from_iterable(b))
-        names_a, names_b = ([self.names[i] for i in ids] for ids in (ids_a, ids_b))
-        groups, from_a, from_b = [], 0, 0
-        last = {}  # groups up to a piece's last token
-        for i, j in common_ends(ends_a, ends_b):
-            groups.append(f"{','.join(names_a[from_a:i])}|{','.join(names_b[from_b:j])}")
-            self.links.append(ids_a[i - 1] << 32 | ids_b[j - 1])
-            last[i] = len(groups)
-            from_a, from_b = i, j
-        links, done, tokens = len(self.links) - len(groups), 0, 0
-        for piece, x, y in zip(pieces, a, b):
-            tokens += len(x)
-            end = last[tokens]
-            self.number[piece] = len(self.rendered)
-            self.n_a.append(len(x))
-            self.n_b.append(len(y))
-            self.n_groups.append(end - done)
-            self.rendered.append(";".join(groups[done:end]))
-            self.link_ends.append(links + end)
-            done = end
-
-    def pieces(self, text: str) -> list[str]:
-        """The text, with a space before it, in pieces that each begin with a space."""
-        if not text:
-            return []
-        if not self.can_cut:
-            return [" " + text]
-        return CUT.split(" " + text) if SPACED_OUT.search(text) else [" " + word for word in text.split(" ")]
-
-    def numbers(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids_a, ids_b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
+        ends_a = np.cumsum(self.sizes_a[ids_a])
+        to_a, to_b = map(np.array, common_ends(ends_a.tolist(), np.cumsum(self.sizes_b[ids_b]).tolist()))
+        # Both sides of each group, one after the other: the marks behind the ids tell where they end.
+        names = np.empty(len(ids_a) + len(ids_b), np.int64)
+        n, n_a, n_b = len(self.names) // 3, np.diff(to_a, prepend=0), np.diff(to_b, prepend=0)
+        marked_a, marked_b = ids_a.copy(), ids_b.copy()
+        marked_a[to_a - 1] += n
+        marked_b[to_b - 1] += 2 * n
+        names[np.arange(len(ids_a)) + np.repeat(to_b - n_b, n_a)] = marked_a
+        names[np.arange(len(ids_b)) + np.repeat(to_a, n_b)] = marked_b
+        names = self.names[names].tolist()
+        # Each piece ends with a group.
+        last = np.searchsorted(ends_a[to_a - 1], np.cumsum([len(piece.encode()) + 1 for piece in pieces]))
+        ends = (to_a + to_b)[last].tolist()
+        first = len(self.rendered)
+        self.rendered += ["".join(names[a:b]) for a, b in zip([0, *ends], ends)]
+        self.number.update(zip(pieces, range(first, first + len(pieces))))
+        self.link_ends.frombytes((last + 1 + len(self.links)).tobytes())
+        self.links.frombytes((ids_a[to_a - 1] << 32 | ids_b[to_b - 1]).tobytes())
+        for known, values in ((self.n_a, to_a[last]), (self.n_b, to_b[last]), (self.n_groups, last + 1)):
+            known.frombytes(np.diff(values, prepend=0).tobytes())
+        self.size += len(text) + PIECE_COST * len(pieces)
+
+    def find(self, pieces: list[str]) -> np.ndarray:
+        """The number of each piece."""
+        new = list(dict.fromkeys(piece for piece in pieces if piece not in self.number))
+        inner = [piece for piece in new if piece and not piece[-1].isspace()]
+        for at in range(0, len(inner), NEW_PIECES):
+            self.learn(inner[at : at + NEW_PIECES])
+        for piece in new:
+            if not piece or piece[-1].isspace():
+                self.learn([piece])
+        return np.array([self.number[piece] for piece in pieces], np.int64)
+
+    def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts' pieces in a row, and where each text's end.
 
         A text that is empty, or that the tokens do not spell out, has none.
         """
-        pieces, ends = [], []
-        for text in texts:
-            pieces += self.pieces(text)
-            ends.append(len(pieces))
-        found = list(map(self.number.get, pieces))
-        if None in found:
-            new = list(dict.fromkeys(piece for piece, number in zip(pieces, found) if number is None))
-            for at in range(0, len(new), 4096):
-                self.learn(new[at : at + 4096])
-            found = list(map(self.number.get, pieces))
-        numbers, ends = np.array(found, np.int64), np.array(ends, np.int64)
+        odd = pc.match_substring_regex(texts, SPACED_OUT).to_numpy(zero_copy_only=False) | (not self.can_cut)
+        empty = pc.equal(texts, "").to_numpy(zero_copy_only=False)
+        parts = pc.split_pattern(pc.if_else(pa.array(odd), "", texts), " ")
+        words = parts.values.dictionary_encode()
+        plain = ~(odd | empty)
+        offsets = parts.offsets.to_numpy().astype(np.int64)
+        sizes = np.diff(offsets) * plain
+        index = words.indices.to_numpy()[np.repeat(plain, np.diff(offsets))]
+        used = np.unique(index)
+        place = np.zeros(len(words.dictionary), np.int64)
+        place[used] = self.find(words.dictionary.take(pa.array(used)).to_pylist())
+        numbers = place[index]
+        if odd.any():
+            rows = np.split(numbers, np.cumsum(sizes)[:-1])
+            for i in np.flatnonzero(odd & ~empty).tolist():
+                text = " " + texts[i].as_py()
+                rows[i] = self.find([piece[1:] for piece in (CUT.split(text) if self.can_cut else [text])])
+            numbers, sizes = np.concatenate(rows), np.array(list(map(len, rows)))
+        ends = np.cumsum(sizes)
         if -1 in numbers:
-            text = np.searchsorted(ends, np.arange(len(numbers)), side="right")
+            text = np.repeat(np.arange(len(sizes)), sizes)
             keep = ~np.isin(text, text[numbers < 0])
             numbers, ends = numbers[keep], np.r_[0, np.cumsum(keep)][ends]
         return numbers, ends
@@ -180,13 +200,13 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, keep: list[str]
             for at in range(0, len(texts), TEXTS):
                 if known.full:
                     known.forget()
-                numbers, ends = known.numbers([t or "" for t in texts.slice(at, TEXTS).to_pylist()])
+                numbers, ends = known.numbers(pc.fill_null(texts.slice(at, TEXTS), ""))
                 stops = np.array(known.link_ends)[numbers]
                 n_links = np.array(known.n_groups)[numbers]
                 own = np.repeat(stops - np.cumsum(n_links), n_links) + np.arange(n_links.sum())
                 sizes = [sums(np.array(x)[numbers], ends) for x in (known.n_a, known.n_b, known.n_groups)]
                 rendered = [known.rendered[i] for i in numbers.tolist()]
-                groups = [";".join(rendered[a:b]) for a, b in zip([0, *ends.tolist()], ends.tolist())]
+                groups = ["".join(rendered[a:b])[:-1] for a, b in zip([0, *ends.tolist()], ends.tolist())]
                 links = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes[2])], pa.int32()), pa.array(np.array(known.links)[own]))
                 parts.append([*map(pa.array, sizes), pa.array(groups, pa.string()), links])
             return [pa.concat_arrays(column) for column in zip(*parts)] if parts else [[]] * 5
