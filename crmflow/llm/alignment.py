@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crmflow.llm.texts import KEPT, map_texts, named, worker_local
+from crmflow.llm.texts import KEPT, map_texts, named, slices, worker_local
 from crmflow.session import materialize, read_table
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -196,25 +196,22 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, keep: list[str]
         known = aligner(byte_level, pieces)
 
         def run(texts):
-            parts = []
-            for at in range(0, len(texts), TEXTS):
-                if known.full:
-                    known.forget()
-                numbers, ends = known.numbers(pc.fill_null(texts.slice(at, TEXTS), ""))
-                stops = np.array(known.link_ends)[numbers]
-                n_links = np.array(known.n_groups)[numbers]
-                own = np.repeat(stops - np.cumsum(n_links), n_links) + np.arange(n_links.sum())
-                sizes = [sums(np.array(x)[numbers], ends) for x in (known.n_a, known.n_b, known.n_groups)]
-                rendered = [known.rendered[i] for i in numbers.tolist()]
-                groups = ["".join(rendered[a:b])[:-1] for a, b in zip([0, *ends.tolist()], ends.tolist())]
-                links = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes[2])], pa.int32()), pa.array(np.array(known.links)[own]))
-                parts.append([*map(pa.array, sizes), pa.array(groups, pa.string()), links])
-            return [pa.concat_arrays(column) for column in zip(*parts)] if parts else [[]] * 5
+            if known.full:
+                known.forget()
+            numbers, ends = known.numbers(pc.fill_null(texts, ""))
+            stops = np.array(known.link_ends)[numbers]
+            n_links = np.array(known.n_groups)[numbers]
+            own = np.repeat(stops - np.cumsum(n_links), n_links) + np.arange(n_links.sum())
+            sizes = [sums(np.array(x)[numbers], ends) for x in (known.n_a, known.n_b, known.n_groups)]
+            rendered = [known.rendered[i] for i in numbers.tolist()]
+            groups = ["".join(rendered[a:b])[:-1] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+            links = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes[2])], pa.int32()), pa.array(np.array(known.links)[own]))
+            return [*map(pa.array, sizes), pa.array(groups, pa.string()), links]
         return run
 
     fields = [*(T.StructField(name, T.LongType()) for name in ("n_a", "n_b", "n_groups")), T.StructField("groups", T.StringType()),
               T.StructField("links", T.ArrayType(T.LongType()))]
-    return map_texts(docs, make, fields, keep or ["doc_id"])
+    return map_texts(docs, make, fields, keep or ["doc_id"], at_once=TEXTS)
 
 
 def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -242,7 +239,7 @@ def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def look_up(batches):
         links, n, best = shared.value
-        for batch in batches:
+        for batch in slices(batches, TEXTS):
             own = batch.column(1)
             place = np.searchsorted(links, own.flatten().to_numpy())
             n_links = own.value_lengths().to_numpy().astype(np.int64)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,13 +29,20 @@ def named(column: str):
     return F.col("`" + column.replace("`", "``") + "`")
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int | None) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``; without a number as they come."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows or max(batch.num_rows, 1)):
+            yield batch.slice(at, rows)
+
+
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[pa.Array], Sequence]], fields: list[T.StructField],
-              keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+              keep: Sequence[str] = ("doc_id",), text: str = "text", at_once: int | None = None) -> DataFrame:
     """Compute new columns from each row's text, without a shuffle.
 
     ``make`` runs once per task and returns a function from an Arrow array of
-    texts (nulls included) to one array or list for each of ``fields``.  The
-    result has the struct ``kept`` with the columns named in ``keep``, and
+    texts (nulls included) to one array or list for each of ``fields``.  It gets
+    at most ``at_once`` texts, else those of an Arrow batch.  The result has the struct ``kept`` with the columns named in ``keep``, and
     ``fields``; input columns can therefore have any name.
     """
     rows = docs.select(F.struct(*[named(c) for c in keep]).alias(KEPT), named(text).cast("string").alias("text"))
@@ -44,7 +51,7 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[pa.Array], Sequence]
     def run(batches):
         process = make()
         arrow_types = None
-        for batch in batches:
+        for batch in slices(batches, at_once):
             columns = process(batch.column(1))
             if arrow_types is None:
                 from pyspark.sql.pandas.types import to_arrow_type
