@@ -31,8 +31,8 @@ CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 SPACE = r"[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]"
 SPACED_OUT = rf"{SPACE} |\A{SPACE}|{SPACE}\z"
 #: How much one worker remembers of the pieces it has aligned: their characters, and ``PIECE_COST`` for each.
-KNOWN, PIECE_COST = 20_000_000, 50
-TEXTS, NEW_PIECES = 1000, 4096
+KNOWN, PIECE_COST = 4_000_000, 50
+TEXTS, NEW_PIECES = 500, 4096
 
 
 def byte_level_alphabet() -> dict[str, int]:
