@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crmflow.functions.text import norm_key
 from crmflow.operators.components import connected_components
+from crmflow.operators.spread import spread_join
 
 IDENTITY_COLUMNS = ("member_id", "email", "number_active_card")
 
@@ -24,8 +25,8 @@ def link_contact_identities(contacts: DataFrame) -> DataFrame:
     Output: ``id, person_id, n_contacts, n_member_ids``.
     """
     values = contacts.select("id", F.posexplode(F.array(*map(filled_key, IDENTITY_COLUMNS))).alias("kind", "value")).dropna()
-    first = values.groupBy("kind", "value").agg(F.min("id").alias("b"))
-    links = values.join(first, ["kind", "value"]).filter("id > b").select(F.col("id").alias("a"), "b").distinct()
+    first = values.groupBy("kind", "value").agg(F.min("id").alias("b"), F.count("*").alias("n"))
+    links = spread_join(values, first.drop("n"), ["kind", "value"], sizes=first.drop("b")).filter("id > b").select(F.col("id").alias("a"), "b").distinct()
     roots = connected_components(links)
     people = contacts.select("id", filled_key("member_id").alias("member")).join(roots, F.col("id") == F.col("a"), "left")
     people = people.select("id", "member", F.coalesce("b", "id").alias("person_id"))
@@ -37,16 +38,16 @@ def link_contact_identities(contacts: DataFrame) -> DataFrame:
 def repeated_rows(table: DataFrame, key: str) -> DataFrame:
     """``removed_id`` and ``kept_id`` for every row that repeats the key of a row with a smaller id."""
     rows = table.select("id", filled_key(key).alias("__k")).filter(F.col("__k").isNotNull())
-    first = rows.groupBy("__k").agg(F.min("id").alias("kept_id"))
-    return rows.join(first, "__k").filter("id > kept_id").select(F.col("id").alias("removed_id"), "kept_id")
+    first = rows.groupBy("__k").agg(F.min("id").alias("kept_id"), F.count("*").alias("n"))
+    return spread_join(rows, first.drop("n"), ["__k"], sizes=first.drop("kept_id")).filter("id > kept_id").select(F.col("id").alias("removed_id"), "kept_id")
 
 
 def repoint(table: DataFrame, columns: list[str], merged: DataFrame) -> DataFrame:
     """``table`` with every reference to a removed row in ``columns`` naming the kept row instead."""
     out = table
     for column in columns:
-        pairs = merged.select(F.col("removed_id").alias("__removed"), F.col("kept_id").alias("__kept"))
+        pairs = merged.select(F.col("removed_id").alias(column), F.col("kept_id").alias("__kept"))
         value = F.coalesce("__kept", column).alias(column)
-        out = out.join(pairs, F.col(column) == F.col("__removed"), "left").select(
+        out = spread_join(out, pairs, [column], "left").select(
             *[value if c == column else F.col(c) for c in table.columns])
     return out

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmflow.functions.text import is_integer_text, norm_key, parse_decimal_text
+from crmflow.operators.spread import spread_join
 
 CLASSES = ("matched", "no_line", "unknown_order", "blank_item", "malformed")
 STAMPED_CLASSES = ("matched", "no_line")
@@ -55,13 +56,13 @@ def classify_line_updates(lines: DataFrame, orders: DataFrame, order_lines: Data
     f = [F.get("fields", i) for i in range(6)]
     rows = rows.select("file_id", "line_no", "n_fields", *[f[i].alias(f"f{i + 1}") for i in range(6)])
     numbers = resolve_order_numbers(rows.select(F.col("f1").alias("number_text")).distinct(), orders)
-    rows = rows.join(numbers, rows["f1"] == numbers["number_text"], "left").drop("number_text")
+    rows = spread_join(rows, numbers.withColumnRenamed("number_text", "f1"), ["f1"], "left")
     rows = rows.withColumn("item_number", F.when(is_integer_text(F.col("f2")), F.col("f2").try_cast("int")))
     wanted = rows.select("order_id", "item_number").filter(
         F.col("order_id").isNotNull() & F.col("item_number").isNotNull()).distinct()
     existing = (order_lines.select("order_id", "item_number").join(wanted, ["order_id", "item_number"], "left_semi")
                 .distinct().withColumn("__line_exists", F.lit(True)))
-    rows = rows.join(existing, ["order_id", "item_number"], "left")
+    rows = spread_join(rows, existing, ["order_id", "item_number"], "left")
     quantity = parse_decimal_text(F.col("f5"))
     in_stock = parse_decimal_text(F.col("f6"))
     cls = (
