@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crmflow.functions.render import render_line
 from crmflow.operators import export as ex
-from crmflow.plans.sinks import FEED_CHARSET, FEED_LINE_END, append_run_log, legacy_charsets, write_bytes, write_feed, write_snapshot
+from crmflow.plans.sinks import append_run_log, join_parts, write_feed, write_snapshot
 from crmflow.session import Tables, materialize, new_run_folder, work_root
 
 GRID_START = datetime(2024, 1, 1)
@@ -205,9 +205,9 @@ def export_orders(spark: SparkSession, tables_dir: str, as_of: datetime | None =
 def export_feed_files(spark: SparkSession, tables_dir: str, as_of: datetime | None = None, out_folder: str | None = None) -> DataFrame:
     """Deliver the four feeds of one run as whole files, and return their names and bytes.
 
-    A run covers the orders changed in five minutes, so each file is built as
-    one value.  New orders stand before follow-ups, then by order and record id.
-    The stored name has '-' for ':', which not every store can hold.
+    New orders stand before follow-ups, then by order and record id.  Each feed
+    is written as sorted parts, which are then copied into one file.  The stored
+    name has '-' for ':', which not every store can hold.
     """
     t = Tables(spark, tables_dir)
     as_of = _run_time(t, as_of)
@@ -223,18 +223,21 @@ def export_feed_files(spark: SparkSession, tables_dir: str, as_of: datetime | No
         own = [heads.select(F.lit(feed).alias("feed"), F.col("order_id").alias("source_id"), "order_id", "later") for feed in ("status", "headers")]
         own += [t(table, ["id", "order_id"]).join(heads, "order_id").select(F.lit(feed).alias("feed"), F.col("id").alias("source_id"), "order_id", "later")
                 for feed, table in (("products", "order_lines"), ("discounts", "promo_discounts"))]
-        placed = lines.join(reduce(DataFrame.unionByName, own), ["feed", "source_id"])
-        rows = placed.groupBy("feed").agg(F.array_sort(F.collect_list(F.struct("later", "order_id", "source_id", "line"))).alias("rows"))
-        text = F.array_join(F.transform("rows", lambda r: F.concat(r["line"], F.lit(FEED_LINE_END))), "")
-        with legacy_charsets(spark):
-            found = {r.feed: bytes(r.content) for r in rows.select("feed", F.encode(text, FEED_CHARSET).alias("content")).collect()}
-        files = [(name.lower(), f"{as_of:%Y-%m-%d_%H:%M:%S}{name}.csv", found.get(name.lower(), b"")) for name in FEEDS]
-        for _, file_name, content in files:
-            write_bytes(spark, f"{folder}/{file_name.replace(':', '-')}", content)
+        placed = materialize(lines.join(reduce(DataFrame.unionByName, own), ["feed", "source_id"]), "export_feed_files", "lines")
+        files = []
+        for name in FEEDS:
+            parts = write_feed(placed.filter(F.col("feed") == name.lower()), f"{new_run_folder(spark, 'export_feed_files')}/{name}",
+                               ["later", "order_id", "source_id"])
+            file_name = f"{as_of:%Y-%m-%d_%H:%M:%S}{name}.csv"
+            path = f"{folder}/{file_name.replace(':', '-')}"
+            join_parts(spark, parts, path)
+            # Spark reads no row from an empty file; an aggregate always gives one.
+            files.append(spark.read.format("binaryFile").load(path).agg(F.coalesce(F.max("content"), F.lit(b"")).alias("content"))
+                         .select(F.lit(name.lower()).alias("feed"), F.lit(file_name).alias("file_name"), "content"))
     except Exception as err:
         append_run_log(spark, work_root(spark) + "/run_log", "export_feed_files", f"{type(err).__name__}: {err}")
         raise
-    return spark.createDataFrame(files, schema)
+    return reduce(DataFrame.unionByName, files)
 
 
 # DuckDB SQL over the tables as views: the same results stated declaratively.

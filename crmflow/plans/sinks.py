@@ -37,14 +37,26 @@ def append_run_log(spark: SparkSession, log_path: str, job: str, message: str) -
     spark.createDataFrame(row, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write one whole file to any store that Spark can reach; refuses to overwrite."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+def join_parts(spark: SparkSession, folder: str, path: str) -> None:
+    """Copy the part files of ``folder``, in name order, into one new file; refuses to overwrite.
+
+    The bytes pass in small blocks, so the size of the file does not matter.
+    """
+    hadoop = spark._jvm.org.apache.hadoop
+    source, target = hadoop.fs.Path(folder), hadoop.fs.Path(path)
+    conf = spark._jsc.hadoopConfiguration()
+    store = source.getFileSystem(conf)
+    parts = sorted(f.getPath().getName() for f in store.listStatus(source) if f.getPath().getName().startswith("part-"))
+    out = target.getFileSystem(conf).create(target, False)
     try:
-        stream.write(content)
+        for name in parts:
+            part = store.open(hadoop.fs.Path(source, name))
+            try:
+                hadoop.io.IOUtils.copyBytes(part, out, 1 << 16, False)
+            finally:
+                part.close()
     finally:
-        stream.close()
+        out.close()
 
 
 @contextmanager

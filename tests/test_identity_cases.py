@@ -3,8 +3,11 @@
 import os
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from written_tables import write_table
 from crmflow.plans import export, history, identities, imports
+from crmflow.plans.sinks import join_parts, write_feed
 
 DAY = lambda d, h=0: datetime(2024, 1, d, h)
 
@@ -73,3 +76,18 @@ def test_feed_files_hold_the_rendered_lines(spark, tmp_path):
         assert sorted(bytes(row.content).splitlines(keepends=True)) == sorted(b"".join(expected).splitlines(keepends=True))
         assert (tmp_path / row.file_name.replace(":", "-")).read_bytes() == bytes(row.content)
         assert row.file_name.startswith(f"{as_of:%Y-%m-%d_%H:%M:%S}")
+
+
+def test_parts_become_one_file_in_order(spark, tmp_path):
+    rows = spark.range(3000).select("id", F.concat(F.lit("Рядок €漢 "), F.lpad("id", 5, "0")).alias("line")).repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = write_feed(rows, str(tmp_path / "parts"), ["id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "parts").glob("part-*"))) > 1
+    join_parts(spark, parts, str(tmp_path / "whole.csv"))
+    assert (tmp_path / "whole.csv").read_bytes() == b"".join(f"Рядок €漢 {i:05}\r\n".encode("cp1251", "replace") for i in range(3000))
+    write_feed(rows.limit(0), str(tmp_path / "none"), ["id"])
+    join_parts(spark, str(tmp_path / "none"), str(tmp_path / "empty.csv"))
+    assert (tmp_path / "empty.csv").read_bytes() == b""
