classify_line_updates: look up orders and order lines once per item named

Symptom: Classifying the lines of partner files took more CPU time and shuffle than the joins need once the tables were too large to broadcast.
Evidence: The plan shuffled the full file lines twice, and worked out the join to the orders three times: for the result, to narrow the order lines and to count the hot keys.
Fix: Orders and order lines are looked up for the different pairs of order number and item number, and the file lines are shuffled once, to join the result.
Effect: at 1 GB of input CPU 375 -> 286 s, shuffle 0.74 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.38 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 264 -> 264 MB; at 6 GB of input CPU 982 -> 774 s, shuffle 4.45 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.27 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 378 -> 355 s, shuffle 0.72 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.38 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 264 -> 315 MB.

@@ -31,6 +31,8 @@ from crmflow.operators.spread import spread_join
 CLASSES = ("matched", "no_line", "unknown_order", "blank_item", "malformed")
 STAMPED_CLASSES = ("matched", "no_line")
 UPDATED_COLUMNS = ("name", "sku", "quantity", "in_stock")
+#: Stands for a missing item number in joins; greater than any item number, which are 32-bit integers.
+NO_ITEM = 1 << 31
 
 
 def resolve_order_numbers(texts: DataFrame, orders: DataFrame, text_col: str = "number_text") -> DataFrame:
@@ -49,42 +51,57 @@ def resolve_order_numbers(texts: DataFrame, orders: DataFrame, text_col: str = "
 def classify_line_updates(lines: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Class every non-empty line of ``read_line_file`` output; see the module docstring for the rules.
 
+    Orders and order lines are looked up once for each pair of order number
+    and item number that the files name, so the file lines themselves, which
+    are much wider, are shuffled only once.
+
     Output: ``file_id, line_no, class, order_id, item_number, name, sku,
-    quantity, in_stock``, plus ``n_fields`` for callers that need it.
+    quantity, in_stock``.
     """
-    rows = lines.filter(~((F.col("n_fields") == 1) & (F.get("fields", 0) == F.lit(""))))
-    f = [F.get("fields", i) for i in range(6)]
-    rows = rows.select("file_id", "line_no", "n_fields", *[f[i].alias(f"f{i + 1}") for i in range(6)])
-    numbers = resolve_order_numbers(rows.select(F.col("f1").alias("number_text")).distinct(), orders)
-    rows = spread_join(rows, numbers.withColumnRenamed("number_text", "f1"), ["f1"], "left")
-    rows = rows.withColumn("item_number", F.when(is_integer_text(F.col("f2")), F.col("f2").try_cast("int")))
-    wanted = rows.select("order_id", "item_number").filter(
-        F.col("order_id").isNotNull() & F.col("item_number").isNotNull()).distinct()
-    existing = (order_lines.select("order_id", "item_number").join(wanted, ["order_id", "item_number"], "left_semi")
-                .distinct().withColumn("__line_exists", F.lit(True)))
-    rows = spread_join(rows, existing, ["order_id", "item_number"], "left")
-    quantity = parse_decimal_text(F.col("f5"))
-    in_stock = parse_decimal_text(F.col("f6"))
+    f1, f2, name, sku, f5, f6 = [F.get("fields", i) for i in range(6)]
+    item_number = F.when(is_integer_text(f2), f2.try_cast("int"))
+    rows = lines.filter(~((F.col("n_fields") == 1) & (f1 == F.lit("")))).select(
+        "file_id", "line_no",
+        norm_key(f1).alias("__number"),
+        F.coalesce(item_number.cast("long"), F.lit(NO_ITEM)).alias("__item"),
+        (f1 == "").alias("__no_number"),
+        F.when(F.col("n_fields") == 1, "malformed").when(f2 == "", "blank_item").when(~is_integer_text(f2), "malformed").alias("__item_fault"),
+        name.alias("name"), sku.alias("sku"),
+        F.when(F.col("n_fields") < 6, None).otherwise(parse_decimal_text(f5)).alias("quantity"),
+        parse_decimal_text(f6).alias("in_stock"),
+    )
+    named = rows.groupBy("__number", "__item").agg(F.count("*").alias("n"))
+    rows = spread_join(rows, known_items(named, orders, order_lines), ["__number", "__item"], "left", sizes=named)
     cls = (
-        F.when(F.col("f1") == "", F.lit("malformed"))
+        F.when(F.col("__no_number"), F.lit("malformed"))
         .when(F.col("order_id").isNull(), F.lit("unknown_order"))
-        .when(F.col("n_fields") == 1, F.lit("malformed"))
-        .when(F.col("f2") == "", F.lit("blank_item"))
-        .when(~is_integer_text(F.col("f2")), F.lit("malformed"))
+        .when(F.col("__item_fault").isNotNull(), F.col("__item_fault"))
         .when(F.col("__line_exists").isNull(), F.lit("no_line"))
-        .when((F.col("n_fields") < 6) | quantity.isNull() | in_stock.isNull(), F.lit("malformed"))
+        .when(F.col("quantity").isNull() | F.col("in_stock").isNull(), F.lit("malformed"))
         .otherwise(F.lit("matched"))
     )
     rows = rows.withColumn("class", cls)
     matched = F.col("class") == "matched"
     return rows.select(
         "file_id", "line_no", "class", "order_id",
-        "item_number",
-        F.when(matched, F.col("f3")).alias("name"), F.when(matched, F.col("f4")).alias("sku"),
-        F.when(matched, quantity).alias("quantity"), F.when(matched, in_stock).alias("in_stock"),
+        F.when(F.col("__item") != NO_ITEM, F.col("__item").cast("int")).alias("item_number"),
+        *[F.when(matched, F.col(c)).alias(c) for c in UPDATED_COLUMNS],
     )
 
 
+def known_items(named: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """``(__number, __item, order_id, __line_exists)`` for the pairs of ``named`` whose order is known.
+
+    ``__line_exists`` is true if the order has a line with that item number, else null.
+    """
+    numbers = resolve_order_numbers(named.select("__number").distinct(), orders, "__number").filter(F.col("order_id").isNotNull())
+    known = named.select("__number", "__item").join(numbers, "__number")
+    existing = (order_lines.select("order_id", F.col("item_number").cast("long").alias("__item"))
+                .join(known.select("order_id", "__item"), ["order_id", "__item"], "left_semi")
+                .distinct().withColumn("__line_exists", F.lit(True)))
+    return known.join(existing, ["order_id", "__item"], "left").select("__number", "__item", "order_id", "__line_exists")
+
+
 def winning_updates(matched: DataFrame, order_by: list[str]) -> DataFrame:
     """Per ``(order_id, item_number)``, the matched row greatest by ``order_by`` (a struct maximum, pre-aggregated)."""
     best = F.max(F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in UPDATED_COLUMNS]))

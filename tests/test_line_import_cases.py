@@ -51,6 +51,25 @@ def test_classes_follow_the_rules(spark, tables_dir):
     }
 
 
+def test_odd_numbers_and_repeated_rows(spark):
+    # Made-up lines: (order number, item number, class, order id, item number as an integer).
+    cases = [
+        ("a  ", "+1", "matched", 1, 1), ("A", "01", "matched", 1, 1), ("A", "01", "matched", 1, 1),
+        ("A", "99999999999", "no_line", 1, None), ("A", "2147483647", "no_line", 1, 2147483647), ("A", " 1", "malformed", 1, None),
+        (" A", "1", "unknown_order", None, 1), ("  ", "1", "unknown_order", None, 1), ("", "1", "malformed", None, 1),
+        (None, "1", "unknown_order", None, 1), ("C", "1", "unknown_order", None, 1), ("D", "1", "no_line", 4, 1), ("", "", "malformed", None, None),
+    ]
+    lines = spark.createDataFrame([(1, i, 6, [number, item, "name", "sku", "2,5", "3"]) for i, (number, item, *_) in enumerate(cases)],
+                                  "file_id long, line_no int, n_fields int, fields array<string>")
+    orders = spark.createDataFrame([(2, "a"), (1, "A "), (1, "A "), (None, "C"), (4, "D"), (5, None), (6, ""), (7, " ")], "id long, number string")
+    order_lines = spark.createDataFrame([(1, 1), (1, 1), (1, None), (2, 2147483647), (None, 1), (4, None)], "order_id long, item_number int")
+    got = ln.classify_line_updates(lines.union(lines), orders, order_lines).collect()
+    values = {"matched": ("name", "sku", 2.5, 3.0)}
+    expected = [(1, i, kind, order, item, *values.get(kind, (None,) * 4)) for i, (_, _, kind, order, item) in enumerate(cases)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected * 2))
+    assert ln.classify_line_updates(lines.limit(0), orders, order_lines).count() == 0
+
+
 def test_import_applies_last_row_and_stamps(spark, tables_dir):
     _tables(spark, tables_dir, [(5, "Products", "2024-01-02_10-00-00Products.csv", FILE_TEXT.encode()),
                                 (6, "Products", "2023-12-31_10-00-00Products.csv", b"B;1;Old;S;1;1\n")])

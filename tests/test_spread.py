@@ -1,5 +1,7 @@
 """Joins with one key on half of all rows: the same results, and no task with most of the rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,15 @@ def test_lines_of_one_order(spark, uneven):
     assert largest_share(classed) < 0.3
 
 
+def test_file_lines_are_shuffled_once(spark, uneven, capsys):
+    lines = spark.createDataFrame([(1, 1, 6, ["A", "1", "name", "sku", "2", "3"])], "file_id long, line_no int, n_fields int, fields array<string>")
+    orders = spark.createDataFrame([(1, "A")], "id long, number string")
+    classify_line_updates(lines, orders, spark.createDataFrame([(1, 1)], "order_id long, item_number int")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(shuffled) > 1
+    assert sum("line_no#" in columns for columns in shuffled) == 1
+
+
 def test_repeated_keys_and_references_to_one_row(spark, uneven):
     table = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, "M").otherwise(F.col("id").cast("string")).alias("code"))
     merged = repeated_rows(table, "code")
